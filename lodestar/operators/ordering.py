@@ -50,6 +50,23 @@ def top_n_per_group(
     )
 
 
+def top_rows(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    h: int,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """``top_n_per_group`` when there are group columns, else ``top_n``.
+
+    With no groups a window would gather every row into one task, while
+    ``top_n`` keeps h rows per task.
+    """
+    if group:
+        return top_n_per_group(df, group, order, h, rank_col)
+    return top_n(df, order, h, rank_col)
+
+
 def with_global_position(
     df: DataFrame,
     order: Sequence[Column],
