@@ -69,3 +69,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     if n <= max_rows:
         return F.broadcast(fixed), n
     return fixed, n
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_partition_values(spark: SparkSession, path: str, key: str) -> list[str]:
+    """Values of the ``key=value`` partition folders directly under ``path``, sorted."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{key}="
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
