@@ -56,6 +56,38 @@ def attach_centers(
     return points.join(side, list(group), "inner")
 
 
+def nearest_of(centers: Column, coords: Column, dim: int | None) -> Column:
+    """``struct(d, r, i)``: distance, rank and id of the nearest of ``centers``.
+
+    ``centers`` is an array of ``(rank, id, coords)`` structs; the lowest
+    rank wins a tie because structs compare field by field.
+    """
+    return F.array_min(
+        F.transform(
+            centers,
+            lambda c: F.struct(
+                distance_expr(coords, c["coords"], dim).alias("d"),
+                c["rank"].alias("r"),
+                c["id"].alias("i"),
+            ),
+        )
+    )
+
+
+def literal_centers(rows: Sequence[tuple[int, int, Sequence[float]]]) -> Column:
+    """A constant array of ``(rank, id, coords)`` structs for a few fixed centers."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(rank).cast("int").alias("rank"),
+                F.lit(cid).cast("bigint").alias("id"),
+                F.array(*[F.lit(float(x)) for x in coords]).alias("coords"),
+            )
+            for rank, cid, coords in rows
+        ]
+    )
+
+
 def nearest_center(
     points: DataFrame,
     centers: DataFrame,
@@ -70,17 +102,7 @@ def nearest_center(
     the distance when every point has that many coordinates.
     """
     withc = attach_centers(points, centers, group, k, dim)
-    best = F.array_min(
-        F.transform(
-            "_centers",
-            lambda c: F.struct(
-                distance_expr(F.col("coords"), c["coords"], dim).alias("d"),
-                c["rank"].alias("r"),
-                c["id"].alias("i"),
-            ),
-        )
-    )
-    return withc.withColumn("_best", best).select(
+    return withc.withColumn("_best", nearest_of(F.col("_centers"), F.col("coords"), dim)).select(
         *points.columns,
         F.col("_best.i").alias("center_id"),
         F.col("_best.r").alias("center_rank"),
