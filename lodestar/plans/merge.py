@@ -89,16 +89,16 @@ def merge_days(spark: SparkSession, lines: DataFrame, store: str, days: list[dt.
         if before
         else spark.createDataFrame([], _SNAPSHOT_SCHEMA)
     )
-    added = _stored_pairs(spark, store).where(F.col("day").between(first, last)).groupBy(
-        "product_id"
-    ).agg(F.count(F.lit(1)).alias("added"), F.max("day").alias("added_day"))
+    added = new_pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("added"), F.max("day").alias("added_day")
+    )
     snapshot = base.join(added, "product_id", "full_outer").select(
         "product_id",
         (F.coalesce("popularity", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias(
             "popularity"),
         F.greatest("last_day", "added_day").alias("last_day"),
     )
-    materialize(snapshot).write.mode("overwrite").parquet(f"{pop_path}/as_of={last.isoformat()}")
+    snapshot.write.mode("overwrite").parquet(f"{pop_path}/as_of={last.isoformat()}")
 
 
 def arrival_days(lines: DataFrame) -> list[dt.date]:
