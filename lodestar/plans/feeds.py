@@ -44,6 +44,48 @@ def invoice_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.rejected_lines(feeds.classify_invoice_lines(invoice_feed(spark, folder)))
 
 
+# The invoice validation rules in SQL: one trailing carriage return removed,
+# every comma splits, and the first broken rule is the reason.
+CLASSIFIED_INVOICES_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_no, value,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line
+  FROM invoice_feed),
+parts AS (
+  SELECT *, string_split(line, ',') AS f FROM lines),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN line = '' THEN 'blank'
+      WHEN len(f) <> 8 THEN 'field_count'
+      WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL
+            AND regexp_full_match(f[6], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            AND TRY_CAST(f[6] AS DOUBLE) IS NOT NULL
+            AND (f[7] = '' OR (regexp_full_match(f[7], '[+-]?[0-9]+')
+                               AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL))) THEN 'bad_number'
+      WHEN NOT (regexp_full_match(f[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            AND TRY_STRPTIME(f[5], '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'bad_time'
+    END AS reason
+  FROM parts),
+accepted AS (
+  SELECT file_name, line_no,
+         f[1] AS invoice_no, f[2] AS product_id, nullif(f[3], '') AS description,
+         CAST(f[4] AS INTEGER) AS quantity,
+         timezone('UTC', STRPTIME(f[5], '%Y-%m-%d %H:%M:%S')) AS invoice_ts,
+         CAST(f[6] AS DOUBLE) AS unit_price,
+         CAST(nullif(f[7], '') AS BIGINT) AS customer_id, nullif(f[8], '') AS country
+  FROM classified WHERE reason IS NULL)
+"""
+
+INVOICE_FEED_INGEST_SQL = CLASSIFIED_INVOICES_SQL + """
+SELECT * FROM accepted
+"""
+
+INVOICE_FEED_QUARANTINE_SQL = CLASSIFIED_INVOICES_SQL + """
+SELECT file_name, line_no, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+
 def point_feed_ingest(
     spark: SparkSession,
     folder: str,
@@ -67,6 +109,37 @@ def point_feed_quarantine(spark: SparkSession, folder: str, dim: int = 2) -> Dat
     return feeds.rejected_lines(feeds.classify_point_lines(point_feed(spark, folder), dim))
 
 
+# The point validation rules in SQL for two-dimensional points: spaces around
+# a field are removed, and every field must be a finite decimal number.
+CLASSIFIED_POINTS_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_no, value,
+         CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line
+  FROM point_feed),
+parts AS (
+  SELECT *, list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS f FROM lines),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN trim(line, ' ') = '' THEN 'blank'
+      WHEN len(f) <> 2 THEN 'field_count'
+      WHEN NOT list_bool_and(list_transform(f, lambda x:
+             regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(x AS DOUBLE)))) THEN 'bad_number'
+    END AS reason
+  FROM parts)
+"""
+
+POINT_FEED_INGEST_SQL = CLASSIFIED_POINTS_SQL + """
+SELECT file_name, line_no, list_transform(f, lambda x: CAST(x AS DOUBLE)) AS coords
+FROM classified WHERE reason IS NULL
+"""
+
+POINT_FEED_QUARANTINE_SQL = CLASSIFIED_POINTS_SQL + """
+SELECT file_name, line_no, value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+
 @dataclass
 class PopularityReport:
     """Outputs of the popularity report job."""
@@ -134,3 +207,15 @@ def popularity_report_job(
     """The popularity report job over the ``invoice_feed`` table of ``folder``."""
     job = run_popularity_report(spark, table_path(folder, "invoice_feed"), h, country, partitions)
     return job.report
+
+
+POPULARITY_REPORT_JOB_SQL = CLASSIFIED_INVOICES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id) AS INTEGER) AS rank,
+       product_id, popularity
+FROM (SELECT product_id, count(*) AS popularity
+      FROM (SELECT DISTINCT product_id, customer_id FROM accepted
+            WHERE quantity > 0 AND customer_id IS NOT NULL)
+      GROUP BY product_id)
+ORDER BY popularity DESC, product_id
+LIMIT 10
+"""

@@ -2,7 +2,22 @@ import pytest
 
 from lodestar.plans import feeds as q
 from lodestar.sources import feeds
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, check_against_sql
+
+SQL_CHECKED = [
+    (q.invoice_feed_ingest, q.INVOICE_FEED_INGEST_SQL),
+    (q.invoice_feed_quarantine, q.INVOICE_FEED_QUARANTINE_SQL),
+    (q.point_feed_ingest, q.POINT_FEED_INGEST_SQL),
+    (q.point_feed_quarantine, q.POINT_FEED_QUARANTINE_SQL),
+    (q.popularity_report_job, q.POPULARITY_REPORT_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SQL_CHECKED, ids=[f.__name__ for f, _ in SQL_CHECKED])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_dir, query, sql, scale):
+    folder = f"{data_dir}/{scale}"
+    check_against_sql(query(spark, folder), folder, sql)
 
 
 def _feed(spark, values):
