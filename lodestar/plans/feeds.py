@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from lodestar.operators import retail
 from lodestar.session import materialize, scratch_path
 from lodestar.sources import feeds
-from lodestar.sources.tables import invoice_feed, point_feed, table_path
+from lodestar.sources.feeds import IngestResult
+from lodestar.sources.tables import invoice_feed, point_feed
+from lodestar.sources.text import read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -153,13 +155,16 @@ class PopularityReport:
 
 def run_popularity_report(
     spark: SparkSession,
-    feed_path: str,
+    lines: DataFrame,
     h: int = 10,
     country: str = retail.ALL_COUNTRIES,
     partitions: int | None = None,
     output: str | None = None,
 ) -> PopularityReport:
-    """The whole product popularity job over a raw invoice feed table.
+    """The whole product popularity job over raw invoice lines.
+
+    ``lines`` has the feed shape ``file_name, line_no, value``: a feed table,
+    or landing files read by :func:`lodestar.sources.text.read_text_lines`.
 
     Counts every line read (blank ones included), quarantines rejected
     lines, counts distinct product-customer pairs among purchases, writes the
@@ -171,7 +176,6 @@ def run_popularity_report(
     if h < 0:
         raise ValueError("h must be non-negative")
     out = output or scratch_path(spark, "popularity-job")
-    lines = spark.read.parquet(feed_path)
     if partitions:
         lines = lines.repartition(partitions)
     classified = materialize(feeds.classify_invoice_lines(lines))
@@ -205,10 +209,44 @@ def popularity_report_job(
     partitions: int = 8,
 ) -> DataFrame:
     """The popularity report job over the ``invoice_feed`` table of ``folder``."""
-    job = run_popularity_report(spark, table_path(folder, "invoice_feed"), h, country, partitions)
+    job = run_popularity_report(spark, invoice_feed(spark, folder), h, country, partitions)
     return job.report
 
 
+def popularity_report_from_files(
+    spark: SparkSession,
+    path: str,
+    h: int = 10,
+    country: str = retail.ALL_COUNTRIES,
+    partitions: int | None = None,
+    output: str | None = None,
+) -> PopularityReport:
+    """The popularity report job over landing text files (a file, folder or glob)."""
+    return run_popularity_report(
+        spark, read_text_lines(spark, path, root=path), h, country, partitions, output
+    )
+
+
+def ingest_invoice_files(
+    spark: SparkSession, path: str, accepted_path: str, quarantine_path: str
+) -> IngestResult:
+    """Parse landing invoice files into a typed table and a quarantine table."""
+    classified = feeds.classify_invoice_lines(read_text_lines(spark, path, root=path))
+    return feeds.write_ingest(
+        classified, feeds.accepted_invoice_lines(classified), accepted_path, quarantine_path
+    )
+
+
+def ingest_point_files(
+    spark: SparkSession, path: str, accepted_path: str, quarantine_path: str, dim: int = 2
+) -> IngestResult:
+    """Parse landing point files into a coordinates table and a quarantine table."""
+    classified = feeds.classify_point_lines(read_text_lines(spark, path, root=path), dim)
+    return feeds.write_ingest(
+        classified, feeds.accepted_points(classified), accepted_path, quarantine_path
+    )
+
+
 POPULARITY_REPORT_JOB_SQL = CLASSIFIED_INVOICES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id) AS INTEGER) AS rank,
        product_id, popularity

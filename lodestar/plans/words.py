@@ -8,10 +8,12 @@ with ``rtrim(text, ' ')`` so that only U+0020 is trimmed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import words
 from lodestar.session import scratch_path
 from lodestar.sources.tables import corpus_lines
+from lodestar.sources.text import read_text_lines
 
 TOKENS_SQL = """
 WITH split_docs AS (
@@ -151,27 +153,49 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_vocabulary_size(corpus_lines(spark, folder))
 
 
+def run_word_statistics(
+    docs: DataFrame, partitions: int | None = None, output: str | None = None
+) -> DataFrame:
+    """The whole word statistics job over documents ``doc_id, text``.
+
+    Spreads the documents (blank ones included) over ``partitions`` tasks
+    when given, writes the corpus word count ``(word, n)`` as a Parquet table
+    at ``output`` and returns one row of ``n_docs, n_tokens, n_words,
+    total_length, avg_length``.  The summary is computed from the written
+    table, so the tokens are counted only once.
+    """
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
+    spread = docs.repartition(partitions) if partitions else docs
+    target = output or scratch_path(spark, "word-count")
+    words.word_count(spread).write.mode("overwrite").parquet(target)
+    counts = spark.read.parquet(target)
+    return words.word_statistics(docs, counts)
+
+
 def word_statistics_job(
     spark: SparkSession,
     folder: str,
     partitions: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """The whole word statistics job.
+    """The word statistics job over the ``corpus_lines`` table of ``folder``."""
+    return run_word_statistics(corpus_lines(spark, folder), partitions, output)
+
+
+def word_statistics_from_files(
+    spark: SparkSession, path: str, partitions: int | None = None, output: str | None = None
+) -> DataFrame:
+    """The word statistics job over text files, one document per line.
 
-    Reads the documents (blank ones included) from ``folder``, spreads them
-    over ``partitions`` tasks when given, writes the corpus word count
-    ``(word, n)`` as a Parquet table at ``output`` and returns one row of
-    ``n_docs, n_tokens, n_words, total_length, avg_length``.  The summary is
-    computed from the written table, so the tokens are counted only once.
+    A document's id is ``<file>:<line number>``.
     """
-    docs = corpus_lines(spark, folder).select("doc_id", "text")
-    if partitions:
-        docs = docs.repartition(partitions)
-    target = output or scratch_path(spark, "word-count")
-    words.word_count(docs).write.mode("overwrite").parquet(target)
-    counts = spark.read.parquet(target)
-    return words.word_statistics(corpus_lines(spark, folder), counts)
+    lines = read_text_lines(spark, path, root=path)
+    docs = lines.select(
+        F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("doc_id"),
+        F.col("value").alias("text"),
+    )
+    return run_word_statistics(docs, partitions, output)
 
 
 WORD_STATISTICS_JOB_SQL = TOKENS_SQL + """

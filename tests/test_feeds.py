@@ -2,6 +2,7 @@ import pytest
 
 from lodestar.plans import feeds as q
 from lodestar.sources import feeds
+from lodestar.sources.tables import invoice_feed
 from tests.helpers import assert_same_rows, check_against_sql
 
 SQL_CHECKED = [
@@ -96,7 +97,7 @@ def test_ingest_and_quarantine_partition_the_feed(spark, data_dir, scale):
 
 
 def test_report_job_matches_popularity_of_ingested_rows(spark, sf001):
-    job = q.run_popularity_report(spark, f"{sf001}/invoice_feed.parquet", h=10, partitions=4)
+    job = q.run_popularity_report(spark, invoice_feed(spark, sf001), h=10, partitions=4)
     assert job.n_lines == spark.read.parquet(f"{sf001}/invoice_feed.parquet").count()
     accepted = q.invoice_feed_ingest(spark, sf001)
     from lodestar.operators import retail
@@ -110,4 +111,4 @@ def test_report_job_matches_popularity_of_ingested_rows(spark, sf001):
 
 def test_report_job_rejects_negative_h(spark, sf001):
     with pytest.raises(ValueError):
-        q.run_popularity_report(spark, f"{sf001}/invoice_feed.parquet", h=-1)
+        q.run_popularity_report(spark, invoice_feed(spark, sf001), h=-1)
