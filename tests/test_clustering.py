@@ -164,3 +164,40 @@ def test_farthest_first_without_groups_matches_grouped(spark):
     flat = farthest_first(pts.drop("g"), [], 10).orderBy("rank").select("rank", "id").collect()
     assert grouped == flat
     assert [r.id for r in flat] == [0, 4, 1, 3]
+
+
+def _odd_groups():
+    """Made-up groups: repeated locations, a single point, one location only,
+    a start radius of 0 that must be escaped, and a spread-out cloud."""
+    import random
+
+    rnd = random.Random(11)
+    cloud = [(round(rnd.gauss(0, 3), 2), round(rnd.gauss(0, 1), 2)) for _ in range(40)]
+    cloud[7] = cloud[3]
+    return {
+        0: [(0, 0), (0, 0), (1, 0), (5, 5), (5, 5), (9, 1), (2, 2), (8, 8), (0, 1), (7, 7)],
+        1: [(4, 4)],
+        2: [(2, 2)] * 5,
+        3: [(0, 0)] * 6 + [(6, 0), (10, 0), (30, 0), (31, 0)],
+        4: cloud,
+    }
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_distributed_cover_equals_in_task_cover_and_brute_force(spark, weighted):
+    rows, pid = [], 0
+    for g, pts in _odd_groups().items():
+        for i, p in enumerate(pts):
+            rows.append((g, pid, [float(x) for x in p], 1 + (i % 3) if weighted else 1))
+            pid += 1
+    frame = spark.createDataFrame(rows, "g int, id bigint, coords array<double>, weight bigint")
+    weight = "weight" if weighted else None
+    in_task = weighted_cover(frame, ["g"], 3, 2, 0.0, weight=weight)
+    spread = weighted_cover(frame, ["g"], 3, 2, 0.0, weight=weight, max_group_rows=4, block_rows=3)
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, in_task.collect()))
+    for g in _odd_groups():
+        mine = [r for r in rows if r[0] == g]
+        ids, r0, r1, guesses = bf.greedy_cover([r[2] for r in mine], [r[3] for r in mine], 3, 2, 0.0)
+        got = sorted((r for r in spread.collect() if r.g == g), key=lambda r: r.rank)
+        assert [r.id for r in got] == [mine[i][1] for i in ids]
+        assert (got[0].initial_radius, got[0].final_radius, got[0].guesses) == (r0, r1, guesses)
