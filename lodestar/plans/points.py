@@ -278,3 +278,15 @@ def kcenter_report(
     result = kcenter.run_kcenter_job(spark, _valid(spark, folder), SET, k, z, buckets)
     log.info("kcenter_report phase seconds: %s", result.times)
     return result.report
+
+
+def kcenter_sequential_report(
+    spark: SparkSession, folder: str, k: int = 8, z: int = 5
+) -> DataFrame:
+    """Per set: the greedy cover on all valid points (unit weights, alpha 0,
+    no coreset) with its radii, guesses and objective on the whole set.
+
+    This is the single-machine algorithm, run for every set in parallel; its
+    objective is the yardstick for the coreset job of :func:`kcenter_report`.
+    """
+    return kcenter.sequential_report(_valid(spark, folder), SET, k, z)

@@ -201,3 +201,18 @@ def test_distributed_cover_equals_in_task_cover_and_brute_force(spark, weighted)
         got = sorted((r for r in spread.collect() if r.g == g), key=lambda r: r.rank)
         assert [r.id for r in got] == [mine[i][1] for i in ids]
         assert (got[0].initial_radius, got[0].final_radius, got[0].guesses) == (r0, r1, guesses)
+
+
+def test_sequential_report_matches_brute_force(spark, sf001):
+    got = {r.set_id: r for r in q.kcenter_sequential_report(spark, sf001).collect()}
+    sets = _by_set(_valid_sets(spark, sf001))
+    assert set(got) == set(sets)
+    for set_id in (5, 7, 8):
+        rows = sets[set_id]
+        pts = [c for _, c in rows]
+        ids, r0, r1, guesses = bf.greedy_cover(pts, [1] * len(pts), 8, 5, 0.0)
+        dists = [min(bf.dist(p, pts[i]) for i in ids) for p in pts]
+        r = got[set_id]
+        assert (r.n, r.k, r.z, r.n_centers) == (len(pts), 8, 5, len(ids))
+        assert (r.initial_radius, r.final_radius, r.guesses) == (r0, r1, guesses)
+        assert r.objective == bf.kth_largest(dists, 5)
