@@ -213,6 +213,22 @@ def popularity_report_job(
     return job.report
 
 
+def popularity_report_listing_job(
+    spark: SparkSession, folder: str, country: str = retail.ALL_COUNTRIES, partitions: int = 8
+) -> DataFrame:
+    """The popularity report job with h = 0: every product, in product_id order."""
+    return popularity_report_job(spark, folder, 0, country, partitions)
+
+
+POPULARITY_REPORT_LISTING_JOB_SQL = CLASSIFIED_INVOICES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS rank, product_id, popularity
+FROM (SELECT product_id, count(*) AS popularity
+      FROM (SELECT DISTINCT product_id, customer_id FROM accepted
+            WHERE quantity > 0 AND customer_id IS NOT NULL)
+      GROUP BY product_id)
+"""
+
+
 def popularity_report_from_files(
     spark: SparkSession,
     path: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import distance
 from lodestar.operators.traversal import farthest_first, weighted_coreset as coreset_op
 from lodestar.plans import kcenter
+from lodestar.session import materialize
 from lodestar.sources import points as pts
 from lodestar.sources.tables import point_sets, points
 
@@ -290,3 +291,25 @@ def kcenter_sequential_report(
     objective is the yardstick for the coreset job of :func:`kcenter_report`.
     """
     return kcenter.sequential_report(_valid(spark, folder), SET, k, z)
+
+
+def coreset_size_sweep(
+    spark: SparkSession, folder: str, k: int = 8, z: int = 5,
+    bucket_counts: tuple[int, ...] = (1, 2, 4, 8),
+) -> DataFrame:
+    """The coreset job's report per set for several bucket counts L.
+
+    The coreset depends on how points are spread over buckets, so its
+    objective changes with L; this lays the runs side by side, one row per
+    (set, L).  The points are validated and stored once and every run reads
+    the stored copy.
+    """
+    stored = materialize(_valid(spark, folder).select(*SET, "id", "coords"))
+    reports = [
+        kcenter.run_kcenter_job(spark, stored, SET, k, z, buckets).report
+        for buckets in bucket_counts
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

@@ -216,3 +216,14 @@ def test_sequential_report_matches_brute_force(spark, sf001):
         assert (r.n, r.k, r.z, r.n_centers) == (len(pts), 8, 5, len(ids))
         assert (r.initial_radius, r.final_radius, r.guesses) == (r0, r1, guesses)
         assert r.objective == bf.kth_largest(dists, 5)
+
+
+def test_coreset_sweep_rows_equal_single_runs(spark, sf001):
+    sweep = q.coreset_size_sweep(spark, sf001, bucket_counts=(1, 4)).collect()
+    assert {(r.set_id, r.buckets) for r in sweep} == {
+        (s, b) for s in range(1, 9) for b in (1, 4)
+    }
+    single = {r.set_id: r for r in q.kcenter_report(spark, sf001, buckets=4).collect()}
+    for r in sweep:
+        if r.buckets == 4:
+            assert r == single[r.set_id]

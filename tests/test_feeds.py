@@ -11,6 +11,7 @@ SQL_CHECKED = [
     (q.point_feed_ingest, q.POINT_FEED_INGEST_SQL),
     (q.point_feed_quarantine, q.POINT_FEED_QUARANTINE_SQL),
     (q.popularity_report_job, q.POPULARITY_REPORT_JOB_SQL),
+    (q.popularity_report_listing_job, q.POPULARITY_REPORT_LISTING_JOB_SQL),
 ]
 
 
