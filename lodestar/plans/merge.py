@@ -59,15 +59,25 @@ def current_popularity(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def purchase_arrivals(lines: DataFrame) -> DataFrame:
+    """``product_id, customer_id, day`` of every purchase line."""
+    return retail.purchases(arrival_day(lines)).select("product_id", "customer_id", "day")
+
+
 def merge_days(spark: SparkSession, lines: DataFrame, store: str, days: list[dt.date]) -> None:
     """Merge the purchases that arrived on a run of consecutive ``days``."""
+    _merge_arrivals(spark, purchase_arrivals(lines), store, days)
+
+
+def _merge_arrivals(
+    spark: SparkSession, arrivals: DataFrame, store: str, days: list[dt.date]
+) -> None:
     if not days:
         return
     first, last = min(days), max(days)
     pairs_path, pop_path = f"{store}/pairs", f"{store}/popularity"
     arriving = (
-        retail.purchases(arrival_day(lines))
-        .where(F.col("day").isin(days))
+        arrivals.where(F.col("day").isin(days))
         .groupBy("product_id", "customer_id")
         .agg(F.min("day").alias("day"))
     )
@@ -112,13 +122,20 @@ def merge_arrivals(
     """Merge every arrival day of ``lines`` in order; returns the current table.
 
     ``days_per_merge`` consecutive days share one merge; the result does not
-    depend on it.
+    depend on it.  The purchases are first written once as a table
+    partitioned by arrival day, so each merge reads only its own days'
+    partitions instead of the whole history.  Days that brought lines but
+    no purchase are merged too (they add nothing).
     """
     if days_per_merge < 1:
         raise ValueError("days_per_merge must be at least 1")
     days = arrival_days(lines)
+    staged_path = scratch_path(spark, "purchase-arrivals")
+    # Rebalanced on day: one file per small day, a hot day split by AQE.
+    purchase_arrivals(lines).hint("rebalance", "day").write.partitionBy("day").parquet(staged_path)
+    staged = spark.read.schema(_PAIR_SCHEMA).parquet(staged_path)
     for i in range(0, len(days), days_per_merge):
-        merge_days(spark, lines, store, days[i : i + days_per_merge])
+        _merge_arrivals(spark, staged, store, days[i : i + days_per_merge])
     return current_popularity(spark, store)
 
 
