@@ -227,3 +227,17 @@ def test_coreset_sweep_rows_equal_single_runs(spark, sf001):
     for r in sweep:
         if r.buckets == 4:
             assert r == single[r.set_id]
+
+
+def test_round_path_runs_many_picks(spark):
+    """Many rounds must plan as fast as the first: loop state is stored, not chained."""
+    import random
+
+    rnd = random.Random(3)
+    rows = [(g, g * 1000 + i, [rnd.uniform(0, 100), rnd.uniform(0, 100)])
+            for g in range(2) for i in range(120)]
+    df = spark.createDataFrame(rows, "g int, id bigint, coords array<double>")
+    rounds = farthest_first(df, ["g"], 24, 2, with_weights=True, kernel_rows=0).collect()
+    kernel = farthest_first(df, ["g"], 24, 2, with_weights=True).collect()
+    assert len(rounds) == 48
+    assert sorted(map(tuple, rounds)) == sorted(map(tuple, kernel))
