@@ -12,6 +12,7 @@ SQL_CHECKED = [
     (q.document_term_counts, q.DOCUMENT_TERM_COUNTS_SQL),
     (q.word_count, q.WORD_COUNT_SQL),
     (q.word_count_salted, q.WORD_COUNT_SALTED_SQL),
+    (q.word_count_per_partition, q.WORD_COUNT_PER_PARTITION_SQL),
     (q.vocabulary_size, q.VOCABULARY_SIZE_SQL),
     (q.average_word_length, q.AVERAGE_WORD_LENGTH_SQL),
     (q.top_words, q.TOP_WORDS_SQL),
@@ -76,6 +77,14 @@ def test_salted_count_is_independent_of_bucket_count(spark, sf001):
         assert diff == 0
 
 
+def test_per_partition_count_is_independent_of_partition_count(spark, sf001):
+    plain = q.word_count(spark, sf001)
+    for parts in (1, 5, 16):
+        staged = q.word_count_per_partition(spark, sf001, parts)
+        diff = plain.exceptAll(staged).count() + staged.exceptAll(plain).count()
+        assert diff == 0
+
+
 def test_approx_vocabulary_within_bound(spark, sf001):
     exact = q.vocabulary_size(spark, sf001).first().n_words
     est = q.approx_vocabulary_size(spark, sf001).first().n_words_estimate
