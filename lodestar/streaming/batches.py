@@ -10,7 +10,12 @@ lives in the query's checkpoint folder.
 Tables of running totals are kept as a log: each batch writes the keys it
 updated with their new totals, and the current table takes, for every key,
 the row of the latest batch.  A batch's write is proportional to what it
-changed, not to the size of the table.
+changed, not to the size of the table.  :func:`compact_totals` folds the log
+up to its latest batch into one snapshot beside it (``<path>-compacted``,
+``upto=<id>``); readers then combine the newest snapshot with the batches
+after it only, so reading stays proportional to the table plus the recent
+batches however long the stream has run.  Compaction deletes nothing, and
+running it again rewrites the same snapshot.
 """
 
 from __future__ import annotations
@@ -43,14 +48,56 @@ def appended_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_batches(spark, path, schema).drop(BATCH_COLUMN)
 
 
+def compacted_path(path: str) -> str:
+    """Where :func:`compact_totals` keeps the snapshots of the log at ``path``."""
+    return f"{path.rstrip('/')}-compacted"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    values = list_partition_values(spark, compacted_path(path), "upto")
+    return max((int(v) for v in values), default=None)
+
+
+def _totals_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest snapshot (tagged with its batch id) and the log rows after it."""
+    log = read_batches(spark, path, schema)
+    upto = _newest_snapshot(spark, path)
+    if upto is None:
+        return log
+    snapshot = spark.read.schema(schema).parquet(f"{compacted_path(path)}/upto={upto}")
+    return log.where(F.col(BATCH_COLUMN) > F.lit(upto)).unionByName(
+        snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+    )
+
+
 def latest_by_key(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
     """The current totals table: for each key, its row from the latest batch."""
-    log = read_batches(spark, path, schema)
+    log = _totals_log(spark, path, schema)
     cols = [c for c in log.columns if c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*[c for c in cols if c not in key]), BATCH_COLUMN)
     return log.groupBy(*key).agg(latest.alias("_v")).select(*key, "_v.*").select(*cols)
 
 
+def compact_totals(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str]
+) -> int | None:
+    """Write the current totals as a snapshot at the latest batch; returns its id.
+
+    Safe to run while the stream is stopped or between its batches: the
+    snapshot covers exactly the batches up to the id it is named by.
+    """
+    batches = [int(v) for v in list_partition_values(spark, path, BATCH_COLUMN)]
+    if not batches:
+        return None
+    upto = max(batches)
+    log = _totals_log(spark, path, schema).where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    cols = [c for c in log.columns if c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*[c for c in cols if c not in key]), BATCH_COLUMN)
+    table = log.groupBy(*key).agg(latest.alias("_v")).select(*key, "_v.*").select(*cols)
+    table.write.mode("overwrite").parquet(f"{compacted_path(path)}/upto={upto}")
+    return upto
+
+
 def run_until_caught_up(
     source: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

@@ -25,6 +25,7 @@ from lodestar.operators.distance import literal_centers, nearest_of
 from lodestar.sources import feeds
 from lodestar.streaming.batches import (
     appended_table,
+    compact_totals,
     latest_by_key,
     run_until_caught_up,
     write_batch,
@@ -110,6 +111,11 @@ def popularity_table(spark: SparkSession, output: str) -> DataFrame:
     return latest_by_key(spark, output, POPULARITY_SCHEMA, ["product_id"])
 
 
+def compact_popularity(spark: SparkSession, output: str) -> int | None:
+    """Fold the popularity log into a snapshot; returns the last batch it covers."""
+    return compact_totals(spark, output, POPULARITY_SCHEMA, ["product_id"])
+
+
 def word_count_stream(
     stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -127,6 +133,11 @@ def word_count_table(spark: SparkSession, output: str) -> DataFrame:
     return latest_by_key(spark, output, WORD_COUNT_SCHEMA, ["word"])
 
 
+def compact_word_count(spark: SparkSession, output: str) -> int | None:
+    """Fold the word count log into a snapshot; returns the last batch it covers."""
+    return compact_totals(spark, output, WORD_COUNT_SCHEMA, ["word"])
+
+
 def pickup_assignment_stream(
     stream: DataFrame,
     centers: Sequence[tuple[int, int, Sequence[float]]],

@@ -2,7 +2,7 @@ import datetime as dt
 
 from lodestar.session import scratch_path
 from lodestar.streaming import jobs
-from lodestar.streaming.batches import latest_by_key, write_batch
+from lodestar.streaming.batches import compact_totals, latest_by_key, write_batch
 
 
 def _land(spark, rows, schema, landing):
@@ -52,6 +52,41 @@ def test_replayed_batch_replaces_its_own_output(spark):
     assert got == [("v", 1), ("w", 2)]
 
 
+def test_compaction_keeps_the_totals(spark):
+    out = scratch_path(spark, "log")
+    schema = "word string, n bigint"
+
+    def table():
+        return sorted(map(tuple, latest_by_key(spark, out, jobs.WORD_COUNT_SCHEMA, ["word"]).collect()))
+
+    assert compact_totals(spark, out, jobs.WORD_COUNT_SCHEMA, ["word"]) is None
+    write_batch(spark.createDataFrame([("w", 1), ("u", 4)], schema), out, 0)
+    write_batch(spark.createDataFrame([("w", 2), ("v", 1)], schema), out, 1)
+    assert compact_totals(spark, out, jobs.WORD_COUNT_SCHEMA, ["word"]) == 1
+    assert table() == [("u", 4), ("v", 1), ("w", 2)]
+    # A replay of a compacted batch rewrites the same rows and changes nothing.
+    write_batch(spark.createDataFrame([("w", 2), ("v", 1)], schema), out, 1)
+    write_batch(spark.createDataFrame([("v", 5), ("x", 1)], schema), out, 2)
+    assert table() == [("u", 4), ("v", 5), ("w", 2), ("x", 1)]
+    assert compact_totals(spark, out, jobs.WORD_COUNT_SCHEMA, ["word"]) == 2
+    assert compact_totals(spark, out, jobs.WORD_COUNT_SCHEMA, ["word"]) == 2
+    assert table() == [("u", 4), ("v", 5), ("w", 2), ("x", 1)]
+
+
+def test_popularity_stream_compacted_between_runs(spark):
+    landing = scratch_path(spark, "landing")
+    out = scratch_path(spark, "popularity")
+    ck = scratch_path(spark, "ck")
+    _land(spark, [_line("A", 1, 1, 1), _line("B", 2, 1, 1)], jobs.INVOICE_LINE_SCHEMA, landing)
+    jobs.popularity_stream(jobs.landing_stream(spark, landing, jobs.INVOICE_LINE_SCHEMA), out, ck)
+    assert jobs.compact_popularity(spark, out) is not None
+    _land(spark, [_line("A", 2, 1, 2), _line("A", 1, 1, 2)], jobs.INVOICE_LINE_SCHEMA, landing)
+    jobs.popularity_stream(jobs.landing_stream(spark, landing, jobs.INVOICE_LINE_SCHEMA), out, ck)
+    assert sorted(map(tuple, jobs.popularity_table(spark, out).collect())) == [("A", 2), ("B", 1)]
+    jobs.compact_popularity(spark, out)
+    assert sorted(map(tuple, jobs.popularity_table(spark, out).collect())) == [("A", 2), ("B", 1)]
+
+
 def test_invoice_stream_sets_rejected_lines_aside(spark):
     landing = scratch_path(spark, "landing")
     acc, quar, ck = (scratch_path(spark, n) for n in ("acc", "quar", "ck"))
