@@ -29,6 +29,9 @@ from lodestar.session import list_partition_values, materialize, scratch_path
 from lodestar.sources.tables import invoice_lines
 
 _SNAPSHOT_SCHEMA = "product_id string, popularity bigint, last_day date"
+# Arriving pairs are broadcast against the stored pairs up to this many rows
+# (about 100 MB); beyond it both sides are shuffled.
+BROADCAST_PAIRS = 2_000_000
 _PAIR_SCHEMA = "product_id string, customer_id bigint, day date"
 
 
@@ -82,8 +85,16 @@ def _merge_arrivals(
         .agg(F.min("day").alias("day"))
     )
     stored = _stored_pairs(spark, store).where(F.col("day") < F.lit(first))
+    pair = ["product_id", "customer_id"]
     # Checkpointed, so that writing into the pair table never reads from it.
-    new_pairs = materialize(arriving.join(stored, ["product_id", "customer_id"], "left_anti"))
+    arriving = materialize(arriving)
+    if arriving.count() <= BROADCAST_PAIRS:
+        # The stored pairs are scanned once against the broadcast arrivals,
+        # without shuffling them; only pairs seen before come back.
+        seen = stored.join(F.broadcast(arriving.select(*pair)), pair, "left_semi").select(*pair)
+        new_pairs = materialize(arriving.join(F.broadcast(seen), pair, "left_anti"))
+    else:
+        new_pairs = materialize(arriving.join(stored, pair, "left_anti"))
     (
         new_pairs.select("product_id", "customer_id", "day")
         .hint("rebalance", "day")

@@ -51,3 +51,11 @@ def test_daily_merges_match_monthly(spark, sf001):
     a = merge.merge_arrivals(spark, lines, scratch_path(spark, "merge-test"), 1)
     b = merge.merge_arrivals(spark, lines, scratch_path(spark, "merge-test"), 31)
     assert_same_rows(a.toPandas(), b.toPandas())
+
+
+def test_shuffled_anti_join_gives_the_same_store(spark, monkeypatch):
+    lines = _lines(spark, ROWS)
+    broadcast = _table(merge.merge_arrivals(spark, lines, scratch_path(spark, "merge-test"), 1))
+    monkeypatch.setattr(merge, "BROADCAST_PAIRS", 0)
+    shuffled = _table(merge.merge_arrivals(spark, lines, scratch_path(spark, "merge-test"), 1))
+    assert shuffled == broadcast
