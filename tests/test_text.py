@@ -130,3 +130,24 @@ def test_kcenter_on_files_numbers_points_in_file_order(spark, sf001):
         spark, kcenter.points_from_lines(lines, 2), [], 3, 2, 2, 2
     ).report.first()
     assert report == from_table
+
+
+def test_ingest_from_files_equals_ingest_from_tables(spark, sf001):
+    root = tempfile.mkdtemp(prefix="lodestar-text-")
+    write_files(os.path.join(root, "invoices"), table_rows(invoice_feed(spark, sf001)))
+    write_files(os.path.join(root, "points"), table_rows(point_feed(spark, sf001)))
+    out = tempfile.mkdtemp(prefix="lodestar-ingest-")
+    with small_splits(spark, max_bytes=16 * 1024):
+        inv = feed_jobs.ingest_invoice_files(
+            spark, os.path.join(root, "invoices"), f"{out}/inv", f"{out}/inv-q")
+        pts = feed_jobs.ingest_point_files(
+            spark, os.path.join(root, "points"), f"{out}/pts", f"{out}/pts-q")
+    pairs = [
+        (inv.accepted_path, feed_jobs.invoice_feed_ingest(spark, sf001)),
+        (inv.quarantine_path, feed_jobs.invoice_feed_quarantine(spark, sf001)),
+        (pts.accepted_path, feed_jobs.point_feed_ingest(spark, sf001)),
+        (pts.quarantine_path, feed_jobs.point_feed_quarantine(spark, sf001)),
+    ]
+    for path, expected in pairs:
+        got = spark.read.parquet(path).select(*expected.columns)
+        assert_same_rows(got.toPandas(), expected.toPandas())
