@@ -40,6 +40,8 @@ FORMAT, ORDINARY = "format", "ordinary"
 EXAMPLES = 400
 #: Longer values are not used as examples; they are still scored.
 EXAMPLE_CHARS = 200
+#: Shortfall per symbol, in nats, that is allowed to strings of other lengths than the examples'.
+TOLERANCE = 0.25
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -162,7 +164,7 @@ class Formats:
         """``examples``: values by kind; those of kind ``ordinary`` are no credentials.
 
         A fifth of each kind's values is held out to set its least score, which
-        95 % of them reach.  Kinds with fewer than ten values are not learned.
+        lies ``TOLERANCE`` below what 95 % of them reach.  Kinds with fewer than ten values are not learned.
         """
         self.ordinary = Automaton(examples.get(ORDINARY) or ["0"])
         self.known: list[tuple[Automaton, float]] = []
@@ -171,7 +173,7 @@ class Formats:
             if len(values) >= 10:
                 learned = Automaton([v for i, v in enumerate(values) if i % 5])
                 held_out = sorted(map(learned.score, values[::5]))
-                self.known.append((learned, held_out[len(held_out) // 20]))
+                self.known.append((learned, held_out[len(held_out) // 20] - TOLERANCE))
 
     def match(self, word: str) -> bool:
         scores = [s for a, least in self.known if (s := a.score(word)) >= least]

@@ -4,7 +4,7 @@ Two smoothed variable-order Markov models are counted from the addresses that th
 rules accept and reject.  The score of an address is the mean, over its
 characters, of how much likelier the accepting model finds each than the rejecting
 one.  The least score to pass is read off addresses held out from the counts: few
-accepted ones fall below it, and at least half of the rejected ones lie above it.
+accepted ones fall below it, and it is at least half as low as the median rejected one's.
 Everything is joins and aggregates.
 """
 
@@ -141,7 +141,7 @@ def judge_urls(
 
     The longest rule that fits decides.  Other addresses are blocked if their score
     is below the least score: the smaller of what ``false_blocks`` of the held-out
-    accepted addresses do not reach and the median of the rejected ones.  Without accepted or rejected addresses to learn from,
+    accepted addresses do not reach and half the median score of the rejected ones.  Without accepted or rejected addresses to learn from,
     and for null urls and urls without ``://``, the verdict is ``allow``.  Columns
     already called like the added ones are replaced.
     """
@@ -170,7 +170,7 @@ def judge_urls(
         )
         .first()
     )
-    least = float("-inf") if None in limits else min(limits)
+    least = float("-inf") if None in limits else min(limits[0], limits[1] / 2)
     scores = scored.select(F.col("address").alias("_address"), "score").dropDuplicates(["_address"])
     modelled = F.when(F.col("score") < least, "block").otherwise("allow")
     return (
