@@ -36,9 +36,9 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters of text whose pieces are replayed together.
-REPLAY_CHARS = 4_000_000
+REPLAY_CHARS = 1_500_000
 #: Pieces remembered by a worker; beyond this it starts afresh, which costs time only.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -170,7 +170,7 @@ def judge_urls(
         )
         .first()
     )
-    least = float("-inf") if None in limits else min(limits[0], limits[1] / 2)
+    least = float("-inf") if None in tuple(limits) else min(limits[0], limits[1] / 2)
     scores = scored.select(F.col("address").alias("_address"), "score").dropDuplicates(["_address"])
     modelled = F.when(F.col("score") < least, "block").otherwise("allow")
     return (
