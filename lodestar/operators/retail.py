@@ -1,8 +1,8 @@
 """Product popularity: distinct buyers per product.
 
 All operators take a typed invoice frame with at least ``product_id``,
-``customer_id``, ``quantity`` and ``country`` (the schema of
-:data:`lodestar.sources.invoices.INVOICE_SCHEMA`).
+``customer_id``, ``quantity`` and ``country`` (the schema
+of parsed invoice feeds in :mod:`lodestar.sources.feeds`).
 
 A *purchase* is a line with ``quantity > 0`` and a known customer.  A
 product's *popularity* is its number of distinct buyers among purchases.
@@ -87,19 +87,23 @@ def popularity_by_country(lines: DataFrame) -> DataFrame:
 
 
 def approx_product_popularity(
-    lines: DataFrame, country: str = ALL_COUNTRIES, rsd: float = 0.01
+    lines: DataFrame, country: str = ALL_COUNTRIES, lg_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct buyers per product in one pass (HyperLogLog++).
+    """Estimated distinct buyers per product in one pass (HyperLogLog sketches).
 
     No distinct shuffle of pairs: each task keeps one sketch per product and
-    the sketches merge after a shuffle on product_id.  With ``rsd = 0.01`` a
-    5% error is five standard errors; small counts are exact in practice
-    because the sketch falls back to linear counting.
+    the sketches merge after a shuffle on product_id.  A sketch of 2**14
+    registers has a standard error below 1%, and it keeps few buyers exactly,
+    so that rare products are not off by a hash collision.
     """
     return (
         purchases(lines, country)
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("popularity_estimate"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+            .cast("double")
+            .alias("popularity_estimate")
+        )
     )
 
 

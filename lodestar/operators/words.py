@@ -61,17 +61,18 @@ def word_count_salted(docs: DataFrame, buckets: int) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def word_count_by_partition(docs: DataFrame, partitions: int) -> DataFrame:
+def word_count_by_partition(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """``word, n`` summed first within each of ``partitions`` input parts, then across.
 
     The documents are spread over the parts by ``repartition`` (sorted
     before the round robin, so a retried task gets the same documents), each
     part's counts are one group per (part, word), and the parts' counts are
-    added per word.  The result equals :func:`word_count`.
+    added per word.  Without ``partitions`` the input's own are used.  The result
+    equals :func:`word_count`.
     """
-    if partitions < 1:
+    if partitions is not None and partitions < 1:
         raise ValueError("partitions must be at least 1")
-    spread = docs.repartition(partitions).withColumn("_part", F.spark_partition_id())
+    spread = (docs.repartition(partitions) if partitions else docs).withColumn("_part", F.spark_partition_id())
     partial = words(spread, ("_part",)).groupBy("_part", "word").agg(F.count(F.lit(1)).alias("n"))
     return partial.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 

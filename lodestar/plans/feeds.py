@@ -206,7 +206,7 @@ def popularity_report_job(
     folder: str,
     h: int = 10,
     country: str = retail.ALL_COUNTRIES,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The popularity report job over the ``invoice_feed`` table of ``folder``."""
     job = run_popularity_report(spark, invoice_feed(spark, folder), h, country, partitions)
@@ -214,7 +214,7 @@ def popularity_report_job(
 
 
 def popularity_report_listing_job(
-    spark: SparkSession, folder: str, country: str = retail.ALL_COUNTRIES, partitions: int = 8
+    spark: SparkSession, folder: str, country: str = retail.ALL_COUNTRIES, partitions: int | None = None
 ) -> DataFrame:
     """The popularity report job with h = 0: every product, in product_id order."""
     return popularity_report_job(spark, folder, 0, country, partitions)

@@ -10,10 +10,9 @@ The store under ``store`` holds two Parquet tables:
 A merge of a run of consecutive days D takes the purchase pairs arriving on
 those days, drops those already stored for an earlier day, writes the rest
 into the partitions of D (dynamic partition overwrite, so only those
-partitions are replaced) and upserts the popularity of the affected
-products on top of the snapshot taken just before D.  Running a merge again
-recomputes exactly the same partitions and snapshot, so repeating a day
-changes nothing; merging several days at once gives the same result as
+partitions are replaced), counts the affected products again from the stored
+pairs and upserts them onto the newest snapshot.  Running a merge again
+finds the same pairs and counts, so repeating a day changes nothing; merging several days at once gives the same result as
 merging them one by one.
 """
 
@@ -95,6 +94,8 @@ def _merge_arrivals(
         new_pairs = materialize(arriving.join(F.broadcast(seen), pair, "left_anti"))
     else:
         new_pairs = materialize(arriving.join(stored, pair, "left_anti"))
+    replaced = _stored_pairs(spark, store).where(F.col("day").isin(days)).select("product_id")
+    affected = materialize(new_pairs.select("product_id").union(replaced).distinct())
     (
         new_pairs.select("product_id", "customer_id", "day")
         .hint("rebalance", "day")
@@ -103,23 +104,21 @@ def _merge_arrivals(
         .partitionBy("day")
         .parquet(pairs_path)
     )
-    before = [d for d in _snapshot_days(spark, store) if d < first]
-    base = (
-        spark.read.parquet(f"{pop_path}/as_of={before[-1].isoformat()}").select(
-            "product_id", "popularity", "last_day")
-        if before
-        else spark.createDataFrame([], _SNAPSHOT_SCHEMA)
-    )
-    added = new_pairs.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("added"), F.max("day").alias("added_day")
-    )
-    snapshot = base.join(added, "product_id", "full_outer").select(
-        "product_id",
-        (F.coalesce("popularity", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias(
-            "popularity"),
-        F.greatest("last_day", "added_day").alias("last_day"),
+    # Counted again from the stored pairs, so merging a day twice, or late, changes
+    # nothing else; the other products keep what the newest snapshot has.
+    counted = (
+        _stored_pairs(spark, store)
+        .join(affected, "product_id", "left_semi")
+        .groupBy("product_id", "customer_id")
+        .agg(F.min("day").alias("day"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("popularity"), F.max("day").alias("last_day"))
     )
-    snapshot.write.mode("overwrite").parquet(f"{pop_path}/as_of={last.isoformat()}")
+    newest = max([last, *_snapshot_days(spark, store)])
+    others = current_popularity(spark, store).join(affected, "product_id", "left_anti")
+    # Stored before writing, as the newest snapshot can be the one that is replaced.
+    snapshot = materialize(others.unionByName(counted))
+    snapshot.write.mode("overwrite").parquet(f"{pop_path}/as_of={newest.isoformat()}")
 
 
 def arrival_days(lines: DataFrame) -> list[dt.date]:

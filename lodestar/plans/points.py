@@ -250,7 +250,7 @@ FROM (SELECT DISTINCT set_id FROM valid) s LEFT JOIN (
 
 def farthest_first_centers(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Farthest-first traversal over each whole set: up to k spread centers."""
-    picks = farthest_first(_valid(spark, folder), SET, k)
+    picks = farthest_first(_valid(spark, folder), SET, k, kernel_rows=0)
     return picks.select("set_id", "rank", F.col("id").alias("point_id"))
 
 

@@ -71,7 +71,9 @@ def word_count_salted(spark: SparkSession, folder: str, buckets: int = 8) -> Dat
 WORD_COUNT_SALTED_SQL = WORD_COUNT_SQL
 
 
-def word_count_per_partition(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+def word_count_per_partition(
+    spark: SparkSession, folder: str, partitions: int | None = None
+) -> DataFrame:
     """The corpus word count summed within each of K input partitions, then across them."""
     return words.word_count_by_partition(corpus_lines(spark, folder), partitions)
 

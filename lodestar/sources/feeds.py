@@ -42,12 +42,13 @@ INVOICE_SCHEMA = T.StructType(
     ]
 )
 
-# Signed decimal integer, ASCII digits only, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Signed decimal integer, ASCII digits only, no spaces.  ``\z`` is the very end;
+# ``$`` would let a carriage return follow.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Signed decimal number with optional fraction and exponent (no nan/inf words).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The only accepted invoice time layout.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_carriage_return(value: Column) -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.session import bounded_broadcast
+from lodestar.session import bounded_broadcast, store
 
 # Split rows are about 100 bytes; 500,000 of them stay well under 64 MB.
 MAX_BROADCAST_SPLITS = 500_000
@@ -56,7 +56,8 @@ def read_text_lines(spark: SparkSession, path: str | list[str], root: str | None
     ``<root>/landing/a.csv`` are named ``landing/a.csv``).  Directories are
     read recursively.
     """
-    raw = (
+    # Stored once: a second scan of the files could be split in other places.
+    raw = store(
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(path)
@@ -65,7 +66,8 @@ def read_text_lines(spark: SparkSession, path: str | list[str], root: str | None
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_row"),
             "value",
-        )
+        ),
+        "text-lines",
     )
     splits = raw.groupBy("_path", "_start").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
