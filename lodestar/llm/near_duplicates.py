@@ -10,6 +10,10 @@ The centre is the member that shares most buckets with others, as the original
 of a group of edited copies does.  Candidates are confirmed on the full shingle
 sets.
 
+Stars can miss a link between two texts that are both unlike their centres.  The
+last pass finds these: among the texts whose buckets still hold several groups, two
+similar ones must have one of their rarest shingles in common.
+
 Documents with the same shingle set are one node from the start, so copies cost
 nothing beyond the first pass.
 """
@@ -164,6 +168,65 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rare_edges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that no star has ruled out.
+
+    In any order of all shingles, the first one that two similar sets share has enough
+    of both sets after it to make up the similarity, so it stands early in each, and
+    even earlier in the smaller.  The order starts with shingles that only one
+    component has, which link nothing, and goes on from rare to frequent.  A passage
+    that very many texts quote is then looked up only by texts that have little else.
+    """
+    spread = F.min("component") < F.max("component")
+    mixed = members.groupBy("bucket").agg(spread.alias("mixed")).where("mixed").select("bucket")
+    open_nodes = members.join(mixed, "bucket", "left_semi").select("set_name", "component").distinct()
+    shingled = open_nodes.join(sets, "set_name").select(
+        "set_name", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    common = (
+        shingled.groupBy("shingle")
+        .agg(F.count("*").alias("texts"), spread.alias("mixed"))
+        .where("mixed")
+        .select("shingle", "texts")
+    )
+    ordered = (
+        shingled.join(common, "shingle")
+        .groupBy("set_name", "component", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    )
+    left = (F.size("common") - F.col("at")).alias("left")  # shingles from here to the set's end
+    heads = store(
+        ordered.select("*", F.posexplode("common").alias("at", "one"))
+        .select("set_name", "component", "n", left, "one.shingle")
+        .where(100 * F.col("left") >= percent * F.col("n")),
+        "rare-shingles",
+    )
+    small = heads.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
+
+    def side(rows: DataFrame, x: str) -> DataFrame:
+        return rows.select(
+            "shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("component", "set_name", "n", "left"))
+        )
+
+    # Components are paired before their members, so a large one is never paired with itself.
+    keys_a, keys_b = (["shingle", f"{x}_component"] for x in ("a", "b"))
+    a, b = side(small, "a"), side(heads, "b")
+    return (
+        a.select(keys_a).distinct()
+        .join(b.select(keys_b).distinct(), "shingle")
+        .where("a_component <> b_component")
+        .join(a, keys_a)
+        .join(b, keys_b)
+        .where((F.col("a_n") <= F.col("b_n")) & (100 * F.col("a_n") >= percent * F.col("b_n")))
+        .where((100 + percent) * F.least("a_left", "b_left") >= percent * (F.col("a_n") + F.col("b_n")))
+        .select(
+            F.least("a_set_name", "b_set_name").alias("a"),
+            F.greatest("a_set_name", "b_set_name").alias("b"),
+        )
+        .distinct()
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     width: int = 5,
@@ -179,7 +242,8 @@ def near_duplicate_groups(
     Rows with a null key are linked with nothing and have a null component.
     Repeated keys are separate rows, each judged by its own text.
 
-    Turns of candidate edges follow each other until two in a row find no new link.
+    Turns of star-shaped candidate edges follow each other until one adds no more than
+    1 % to the links.  One pass over the rarest shingles then finds all that are left.
     """
     rows = store(summarize(docs, width, key, text), "signatures")
     nodes = (
@@ -194,21 +258,26 @@ def near_duplicate_groups(
     members = stored.join(weights, "set_name").select("bucket", "set_name", "n", "weight")
     sets = store(_full_sets(docs, stored.select("set_name", "key").distinct(), width, key, text), "sets")
 
-    links, groups, turn, idle = None, None, 0, 0
-    while idle < 2:
-        component = F.col("set_name")
-        grouped = members
-        if groups is not None:
-            grouped = members.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left")
-            component = F.coalesce("component", "set_name")
-        grouped = grouped.withColumn("component", component)
-        found = store(_confirmed(_star_edges(grouped, percent, turn), sets, percent), "links")
-        turn += 1
-        if found.isEmpty():
-            idle += 1
-            continue
-        links, idle = found if links is None else links.union(found), 0
-        groups = connected_components(links)
+    def labelled(groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return members.withColumn("component", F.col("set_name"))
+        return members.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left").withColumn(
+            "component", F.coalesce("component", "set_name")
+        )
+
+    links, groups, turn, total = None, None, 0, 0
+    while True:
+        found = store(_confirmed(_star_edges(labelled(groups), percent, turn), sets, percent), "links")
+        n_found = found.count()
+        if n_found:
+            links = found if links is None else links.union(found)
+            groups = connected_components(links)
+        turn, total = turn + 1, total + n_found
+        if 100 * n_found <= total:
+            break
+    rest = store(_confirmed(_rare_edges(labelled(groups), sets, percent), sets, percent), "links")
+    if not rest.isEmpty():
+        groups = connected_components(rest if links is None else links.union(rest))
 
     own = rows.where("n_shingles > 0 and key is not null").groupBy("set_name").agg(F.min("key").alias("least"))
     if groups is not None:
