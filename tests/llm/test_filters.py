@@ -121,6 +121,20 @@ def test_reworded_items_are_found_if_slots_agree(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
 
 
+def test_one_odd_slot_hides_no_passage_that_is_otherwise_the_same(spark):
+    # Invented questions.
+    item = (
+        "the baker Miller filled 12 trays with rolls and his son carried all 12 trays to the old market "
+        "where the baker Miller sold every roll before noon and then went home to sleep until the evening"
+    )
+    rows = [(1, item.replace("all 12 trays", "all 12, trays")), (2, item.replace("Miller", "Cooper", 1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: (r.share, r.verbatim) for r in decontamination.find_items(docs, items).collect()}
+    assert found[1] == (1.0, True)
+    assert 0.8 < found[2][0] < 1 and found[2][1]
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rng = random.Random(9)
 
