@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.llm import byte_bpe
 from lodestar.llm.shingles import mix
 from lodestar.llm.tables import documents
+from lodestar.session import store
 
 ROUNDS = 4
 #: Groups in which documents are numbered; each is sorted in one task.
@@ -119,10 +121,22 @@ def read_from(shards: DataFrame, slot: int, stride: int) -> DataFrame:
     )
 
 
-def shuffled_bytes(
-    spark: SparkSession, folder: str, stride: int = 2048, per_shard: int = 1024, seed: int = 1
+def shuffled_tokens(
+    spark: SparkSession,
+    folder: str,
+    stride: int = 2048,
+    per_shard: int = 1024,
+    seed: int = 1,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """All documents as byte tokens (one token for each UTF-8 byte), in training order."""
-    encoded = documents(spark, folder).select("doc_id", F.encode("text", "utf-8").alias("ids"))
+    """The packed token ids of all documents, in training order.
+
+    The last sequence of a document is filled up with the first id that no token has.
+    """
+    ranks = byte_bpe.read_ranks(byte_bpe.ranks_path(tokenizer_dir))
+    docs = documents(spark, folder).select("doc_id", "text")
+    # Stored, as the ids are read several times and encoding is the dearest step.
+    encoded = store(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), "token-ids")
     count = encoded.agg(F.sum(F.ceil(F.octet_length("ids") / stride))).first()[0] or 0
-    return write_order(cut_sequences(encoded, stride), count, seed, per_shard)
+    padding = np.array([max(ranks.values()) + 1], "<u4").tobytes()
+    return write_order(cut_sequences(encoded, stride, padding), count, seed, per_shard)

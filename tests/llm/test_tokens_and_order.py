@@ -68,3 +68,18 @@ def test_shards_hold_all_sequences_and_can_be_read_from_any_slot(spark):
     assert {(r.slot, bytes(r.data)) for r in rest} == {
         (r.slot, bytes(r.data)) for r in found if r.slot >= 77
     }
+
+
+def test_training_order_holds_the_token_ids_of_every_document(spark, tmp_path):
+    rows = texts(40)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = byte_bpe.read_ranks(byte_bpe.ranks_path())
+    shards = training_order.shuffled_tokens(spark, str(tmp_path), stride=64, per_shard=50)
+    found = [np.frombuffer(r.data, "<u4").tolist() for r in training_order.read_from(shards, 0, 64).collect()]
+    unused = max(ranks.values()) + 1
+    expected = []
+    for ids in byte_bpe.Encoder(ranks).encode(rows):
+        ids = np.frombuffer(ids, "<u4").tolist()
+        expected += [(ids[i : i + 16] + [unused] * 16)[:16] for i in range(0, len(ids), 16)]
+    assert sorted(found) == sorted(expected)
