@@ -135,6 +135,16 @@ def test_one_odd_slot_hides_no_passage_that_is_otherwise_the_same(spark):
     assert 0.8 < found[2][0] < 1 and found[2][1]
 
 
+def test_items_in_other_case_are_found(spark):
+    # Invented questions.
+    item = "Every morning the old baker Miller and Anna Berg filled 12 trays, and Otto sold them in Bern."
+    rows = [(1, item.upper()), (2, item.lower()), (3, item.upper().replace("12", "40"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: (r.share, r.verbatim) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False)}
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rng = random.Random(9)
 
