@@ -145,6 +145,17 @@ def test_items_in_other_case_are_found(spark):
     assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False)}
 
 
+def test_names_may_begin_sentences_and_have_any_number_of_words(spark):
+    # Invented questions.
+    item = "Tom has 12 apples. Tom gives 5 apples to Mary. How many apples does Tom keep for New York?"
+    other = item.replace("Tom", "Ana").replace("12", "31").replace("New York", "Paris")
+    rows = [(1, other), (2, f"We ask: {other}"), (3, item.replace("New York", "Paris")), (4, "Tom has 12 pears.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.share for r in decontamination.find_items(docs, items).collect()}
+    assert found == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rng = random.Random(9)
 
