@@ -28,7 +28,7 @@ SUPPORT = 5
 CERTAINTY = 0.5
 #: and tell this many bits about the entity.
 BITS = 5.0
-TERM_PATTERN = r"\p{L}[\p{L}\p{N}'-]{3,}"
+TERM_PATTERN = r"\p{L}[\p{L}\p{N}'-]*"
 #: Terms that are broadcast at most; more are shuffled.
 BROADCAST_TERMS = 100_000
 TERM = "term"
@@ -204,28 +204,44 @@ def revealing_terms(
     rows = docs.select(F.col(text).alias("text")).withColumn("name", F.xxhash64("text"))
     found = store(find_entities(rows).select("name", "entities"), "entities")
     named = found.select("name", F.explode("entities.value").alias("entity")).distinct()
-    again = named.groupBy("entity").agg(F.count("*").alias("documents"))
-    again = store(again.where(F.col("documents") >= support), "entities")  # fewer lack the support
-    if again.isEmpty():
-        return again.select(F.col("entity").alias("term"))
-    together = store(
-        _terms(rows.join(named.join(again, "entity"), "name").drop("name"))
-        .where("term is not null and not contains(entity, term)")
-        .groupBy("entity", "documents", "term")
+    # Entities of the same documents share their terms and are counted as one group.
+    group = F.struct(
+        F.count("*").alias("documents"),
+        F.bit_xor("name").alias("names"),
+        F.bit_xor(F.xxhash64("name")).alias("hashes"),
+    )
+    entities = store(named.groupBy("entity").agg(group.alias("group")), "entities")
+    if entities.isEmpty():
+        return entities.select(F.col("entity").alias("term"))
+    groups = store(named.join(entities, "entity").select("name", "group").distinct(), "groups")
+    held = store(
+        _terms(rows.join(groups.select("name").distinct(), "name", "left_semi"))
+        .where("term is not null")
+        .distinct(),
+        "contexts",
+    )
+    together = (
+        held.join(groups, "name")
+        .groupBy("group", "term")
         .agg(F.count_distinct("context").alias("shared"))
-        .where(F.col("shared") >= support),
-        "terms",
+        .where(F.col("shared") >= support)
     )
-    candidates = together.select("term").distinct()
+    share = F.col("shared") / F.col("contexts")
+    gain = F.log2(share * found.count() / F.col("group.documents"))
+    reveals = (share >= certainty) & (gain >= bits)
+    # A term has at least the contexts of these documents; few terms need a count of all.
+    least = held.groupBy("term").agg(F.count_distinct("context").alias("contexts"))
+    possible = store(together.join(least, "term").where(reveals).drop("contexts"), "terms")
     everywhere = (
         _terms(rows.select("text"))
-        .join(_small(candidates), "term")
+        .join(_small(possible.select("term").distinct()), "term")
         .groupBy("term")
         .agg(F.count_distinct("context").alias("contexts"))
     )
-    share = F.col("shared") / F.col("contexts")
-    gain = F.log2(share * found.count() / F.col("documents"))
-    revealing = together.join(everywhere, "term").where((share >= certainty) & (gain >= bits))
+    revealing = possible.join(everywhere, "term").where(reveals)
+    # Parts of an entity tell nothing new about it.
+    other = (F.col("group") == F.col("of")) & ~F.contains(F.col("entity"), F.col("term"))
+    revealing = revealing.join(entities.withColumnRenamed("group", "of"), other, "left_semi")
     return store(revealing.select("term").distinct(), "terms")
 
 

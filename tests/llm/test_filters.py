@@ -108,6 +108,20 @@ def test_terms_that_stand_with_one_person_are_found(spark):
     assert clean[100] == dict(rows)[100]
 
 
+def test_a_short_nickname_in_one_long_chat_is_found(spark):
+    # Invented chats.
+    rng = random.Random(10)
+    words = [f"plain{chr(97 + i)}" for i in range(20)]
+
+    def chat(n):
+        return " ".join(rng.choices(words, k=n))
+
+    rows = [(i, " ".join(f"{chat(3)} Bob" for _ in range(20)) + " bo@mail.example") for i in range(2)]
+    rows += [(i, chat(12)) for i in range(100, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.term for r in personal_data.revealing_terms(docs).collect()] == ["Bob"]
+
+
 def test_reworded_items_are_found_if_slots_agree(spark):
     item = "then farmer Smith sold 12 apples and kept 30 pears so that farmer Smith had 12 crates left over"
     reworded = item.replace("Smith", "Jones").replace("12", "77").replace("30", "5")
