@@ -83,7 +83,7 @@ def _set_names(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def summarize(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """``key, n_shingles, set_name, buckets`` of every row."""
+    """``key, name, n_shingles, set_name, buckets`` of every row; ``name`` is the text's hash."""
 
     def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,6 +92,7 @@ def summarize(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
                 yield pd.DataFrame(
                     {
                         "key": batch["key"].iloc[at : at + len(ends)].to_numpy(),
+                        "name": batch["name"].iloc[at : at + len(ends)].to_numpy(),
                         "n_shingles": np.diff(ends, prepend=0),
                         "set_name": _set_names(hashes, ends),
                         "buckets": list(buckets(signatures(hashes, ends))),
@@ -100,8 +101,9 @@ def summarize(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
                 at += len(ends)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        summary, f"key {kind}, n_shingles long, set_name long, buckets array<long>"
+    name = F.xxhash64(text).alias("name")
+    return docs.select(F.col(key).alias("key"), name, F.col(text).alias("text")).mapInPandas(
+        summary, f"key {kind}, name long, n_shingles long, set_name long, buckets array<long>"
     )
 
 
@@ -245,6 +247,15 @@ def near_duplicate_groups(
     Turns of star-shaped candidate edges follow each other until one adds no more than
     1 % to the links.  One pass over the rarest shingles then finds all that are left.
     """
+    rows = _grouped(docs, width, percent, key, text)
+    return rows.select("key", "n_shingles", F.col("least.key").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """``row, key, n_shingles, least`` of every row.
+
+    ``row`` is its key and its text's hash, and ``least`` the smallest ``row`` of its group.
+    """
     rows = store(summarize(docs, width, key, text), "signatures")
     nodes = (
         rows.where("n_shingles > 0 and key is not null")
@@ -279,7 +290,8 @@ def near_duplicate_groups(
     if not rest.isEmpty():
         groups = connected_components(rest if links is None else links.union(rest))
 
-    own = rows.where("n_shingles > 0 and key is not null").groupBy("set_name").agg(F.min("key").alias("least"))
+    row = F.struct("key", "name")
+    own = rows.where("n_shingles > 0 and key is not null").groupBy("set_name").agg(F.min(row).alias("least"))
     if groups is not None:
         own = own.join(groups.withColumnRenamed("node", "set_name"), "set_name", "left").select(
             "set_name", "least", F.coalesce("component", "set_name").alias("component")
@@ -287,22 +299,25 @@ def near_duplicate_groups(
         least = own.groupBy("component").agg(F.min("least").alias("least"))
         own = own.select("set_name", "component").join(least, "component").select("set_name", "least")
     worded = rows.where("n_shingles > 0 and key is not null").join(own, "set_name", "left")
-    return worded.select("key", "n_shingles", F.col("least").alias("component_id")).union(
-        rows.where("n_shingles = 0 or key is null").select("key", "n_shingles", "key")
+    return worded.select(row.alias("row"), "key", "n_shingles", "least").union(
+        rows.where("n_shingles = 0 or key is null").select(row, "key", "n_shingles", row)
     )
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest key.
 
-    Columns stay as they are.  Rows with a null key all stay; of rows that repeat
-    the smallest key of a group, one stays.
+    Columns stay as they are.  Rows with a null key all stay.  Rows that repeat a key
+    are judged by their own texts; of those that repeat the text too, one stays.
     """
-    groups = near_duplicate_groups(docs, key=key, text=text)
-    gone = groups.where("key <> component_id").select(F.col("key").alias(key)).distinct()
-    kept = docs.join(gone, key, "left_anti")
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(
-        kept.where(F.col(key).isNull())
+    gone = _grouped(docs, 5, 80, key, text).where("key is not null and row <> least")
+    gone = gone.select(F.col("key").alias(key), F.col("row.name").alias("_name")).distinct()
+    kept = docs.withColumn("_name", F.xxhash64(text)).join(gone, [key, "_name"], "left_anti")
+    return (
+        kept.where(F.col(key).isNotNull())
+        .dropDuplicates([key, "_name"])
+        .unionByName(kept.where(F.col(key).isNull()))
+        .select(docs.columns)
     )
 
 
