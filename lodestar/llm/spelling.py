@@ -56,7 +56,8 @@ def count_words(docs: DataFrame, text: str = "text", least_count: int = 5) -> Da
             for content in batch["text"]:
                 if content:
                     words.update(WORD.findall(lower_ascii(content)))
-            yield pd.DataFrame({"word": list(words), "n": list(words.values())})
+            if words:
+                yield pd.DataFrame({"word": list(words), "n": list(words.values())})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
