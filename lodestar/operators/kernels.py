@@ -9,6 +9,8 @@ same way on both sides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 FULL_MATRIX_MAX = 4096
@@ -62,19 +64,106 @@ def farthest_first(points: np.ndarray, k: int) -> list[int]:
     return picks
 
 
-def nearest_pick(points: np.ndarray, picks: list[int]) -> np.ndarray:
-    """For every row, the position in ``picks`` of its nearest pick (lowest on ties)."""
-    n = points.shape[0]
-    best = np.full(n, np.inf)
-    owner = np.zeros(n, dtype=np.int64)
-    for pos, idx in enumerate(picks):
-        d = distances_to(points, points[idx])
-        closer = d < best
-        best = np.where(closer, d, best)
-        owner = np.where(closer, pos, owner)
+def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For every row, the position in ``centers`` of its nearest center (lowest on ties)."""
+    best = np.full(len(points), np.inf)
+    owner = np.zeros(len(points), dtype=np.int64)
+    for pos, center in enumerate(centers):
+        d = distances_to(points, center)
+        owner[d < best] = pos
+        np.minimum(best, d, out=best)
     return owner
 
 
+def _places_between(low: np.ndarray, high: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(row, place)`` for every place in ``[low, high)`` of each row, at most about ``most`` at once."""
+    counts = np.maximum(high - low, 0)
+    ends = np.cumsum(counts)
+    start = 0
+    while start < len(low):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
+        part = counts[start:stop]
+        rows = np.repeat(np.arange(start, stop), part)
+        yield rows, np.arange(len(rows)) + np.repeat(low[start:stop] - np.cumsum(part) + part, part)
+        start = stop
+
+
+def ball_sums(
+    centers: np.ndarray,
+    center_tile: np.ndarray,
+    points: np.ndarray,
+    point_tile: np.ndarray,
+    weights: np.ndarray,
+    radius: np.ndarray,
+    bands: int | None = None,
+) -> np.ndarray:
+    """For every center, the weight of its tile's points within its radius, which is above 0.
+
+    The points of a tile lie in strips, ``bands`` of them to a radius (by default more for
+    fuller tiles), and in order of their first coordinate.  In one strip, the points that are surely inside a ball are
+    neighbours in that order, and a difference of running sums gives their weight.  Only
+    points between the surely-inside and the surely-outside ones are compared, which
+    leaves about an eighth of the ball.  Points with more than two coordinates are all
+    compared.  ``radius`` is one value per tile.
+    """
+    total = np.zeros(len(centers), dtype=np.int64)
+    if not len(centers) or not len(points):
+        return total
+    if bands is None:
+        bands = int(np.clip(np.sqrt(np.bincount(point_tile).max() / 8), 1, 16))
+    # Coordinates in radii from the tile's corner; the slack covers all rounding below.
+    slack = 1e-6
+    corner = np.full((len(radius), 2), np.inf)
+    for xs, tile in ((centers, center_tile), (points, point_tile)):
+        for j in range(min(2, xs.shape[1])):
+            np.minimum.at(corner[:, j], tile, xs[:, j])
+    corner[~np.isfinite(corner)] = 0.0
+
+    def placed(xs: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        across = (xs[:, 0] - corner[tile, 0]) / radius[tile]
+        up = (xs[:, 1] - corner[tile, 1]) / radius[tile] if xs.shape[1] > 1 else np.zeros(len(xs))
+        return across, up
+
+    across, up = placed(points, point_tile)
+    at, height = placed(centers, center_tile)
+    width = max(across.max(), at.max()) + 4.0
+    strips = int(max(up.max(), height.max()) * bands) + 2 * bands + 4
+    strip = np.floor(up * bands).astype(np.int64) + bands + 1
+    line = (point_tile * strips + strip) * width + across + 1.5
+    order = np.argsort(line, kind="stable")
+    line, points = line[order], points[order]
+    before = np.append(0, np.cumsum(weights[order]))
+    own = np.floor(height * bands).astype(np.int64) + bands + 1
+    for step in range(-bands - 1, bands + 2):
+        bottom = (own + step - bands - 1) / bands - height
+        top = bottom + 1 / bands
+        nearest = np.maximum(0.0, np.maximum(bottom, -top))
+        farthest = np.maximum(np.abs(bottom), np.abs(top))
+        reach = np.sqrt(np.maximum(0.0, 1.0 + slack - nearest * nearest)) + slack
+        sure = np.sqrt(np.maximum(0.0, 1.0 - slack - farthest * farthest)) - slack
+        start = (center_tile * strips + own + step) * width + at + 1.5
+        low, high = np.searchsorted(line, start - reach), np.searchsorted(line, start + reach, side="right")
+        low = np.where(nearest <= 1.0 + slack, low, high)
+        if centers.shape[1] <= 2:
+            inner = np.maximum(sure, 0.0)
+            first = np.clip(np.searchsorted(line, start - inner), low, high)
+            last = np.clip(np.searchsorted(line, start + inner, side="right"), low, high)
+            first, last = np.where(sure > 0, first, high), np.where(sure > 0, last, high)
+            total += before[last] - before[first]
+        else:
+            first = last = high
+        for a, b in ((low, first), (last, high)):
+            for rows, places in _places_between(a, b, 2_000_000):
+                acc = np.zeros(len(rows))
+                for j in range(points.shape[1]):
+                    diff = centers[rows, j] - points[places, j]
+                    acc += diff * diff
+                inside = np.sqrt(acc) <= radius[center_tile[rows]]
+                np.add.at(total, rows[inside], (before[places + 1] - before[places])[inside])
+    return total
+
+
 class _Distances:
     """Pairwise distances of one group: a full matrix when small, else row blocks."""
 

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import distance
+from lodestar.operators import distance, traversal
 from lodestar.operators.cover import weighted_cover
 from lodestar.operators.traversal import farthest_first, weighted_coreset
 from lodestar.plans import kcenter
@@ -86,7 +88,7 @@ def test_farthest_first_matches_brute_force(spark, sf001):
         assert len(picks[set_id]) == len(expected)
 
 
-def test_round_path_equals_kernel_path(spark, sf001):
+def test_blocks_give_the_kernels_coreset(spark, sf001):
     valid = _valid_sets(spark, sf001)
     kernel = weighted_coreset(valid, ["set_id"], 4, 14)
     rounds = weighted_coreset(valid, ["set_id"], 4, 14, kernel_rows=0)
@@ -193,7 +195,7 @@ def test_distributed_cover_equals_in_task_cover_and_brute_force(spark, weighted)
     frame = spark.createDataFrame(rows, "g int, id bigint, coords array<double>, weight bigint")
     weight = "weight" if weighted else None
     in_task = weighted_cover(frame, ["g"], 3, 2, 0.0, weight=weight)
-    spread = weighted_cover(frame, ["g"], 3, 2, 0.0, weight=weight, max_group_rows=4, block_rows=3)
+    spread = weighted_cover(frame, ["g"], 3, 2, 0.0, weight=weight, max_group_rows=4)
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, in_task.collect()))
     for g in _odd_groups():
         mine = [r for r in rows if r[0] == g]
@@ -229,15 +231,36 @@ def test_coreset_sweep_rows_equal_single_runs(spark, sf001):
             assert r == single[r.set_id]
 
 
-def test_round_path_runs_many_picks(spark):
-    """Many rounds must plan as fast as the first: loop state is stored, not chained."""
-    import random
-
+def _random_groups(spark, groups, size, spread):
+    """Random points on a grid of ``spread`` x ``spread`` places, thus with ties and repeats."""
     rnd = random.Random(3)
-    rows = [(g, g * 1000 + i, [rnd.uniform(0, 100), rnd.uniform(0, 100)])
-            for g in range(2) for i in range(120)]
-    df = spark.createDataFrame(rows, "g int, id bigint, coords array<double>")
-    rounds = farthest_first(df, ["g"], 24, 2, with_weights=True, kernel_rows=0).collect()
-    kernel = farthest_first(df, ["g"], 24, 2, with_weights=True).collect()
-    assert len(rounds) == 48
-    assert sorted(map(tuple, rounds)) == sorted(map(tuple, kernel))
+    rows = [(g, g * 10_000 + i, [float(rnd.randint(0, spread)), float(rnd.randint(0, spread))])
+            for g in range(groups) for i in range(size)]
+    rnd.shuffle(rows)
+    return spark.createDataFrame(rows, "g int, id bigint, coords array<double>")
+
+
+@pytest.mark.parametrize("block_rows,buffer_rows", [(50_000, 20_000), (40, 30), (20, 1)])
+@pytest.mark.parametrize("spread", [3, 12, 1000])
+def test_buffered_picks_equal_kernel_picks(spark, block_rows, buffer_rows, spread):
+    """Blocks and buffers of any size give the same picks and weights, ties included."""
+    df = _random_groups(spark, 2, 150, spread)
+    buffered = farthest_first(df, ["g"], 9, with_weights=True, kernel_rows=0,
+                              block_rows=block_rows, buffer_rows=buffer_rows).collect()
+    kernel = farthest_first(df, ["g"], 9, with_weights=True).collect()
+    assert sorted(map(tuple, buffered)) == sorted(map(tuple, kernel))
+
+
+def test_one_pass_yields_many_picks(spark, monkeypatch):
+    passes = []
+    real = traversal.apply_to_groups
+    monkeypatch.setattr(traversal, "apply_to_groups", lambda *a: passes.append(1) or real(*a))
+    df = _random_groups(spark, 1, 2000, 1000)
+    assert farthest_first(df, [], 40, kernel_rows=0, block_rows=500, buffer_rows=800).count() == 40
+    assert len(passes) <= 6
+
+
+def test_traversal_of_no_points_is_empty(spark):
+    df = _random_groups(spark, 0, 0, 1)
+    assert farthest_first(df, ["g"], 3, with_weights=True, kernel_rows=0).count() == 0
+    assert farthest_first(df, ["g"], 3).count() == 0

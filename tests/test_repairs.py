@@ -79,7 +79,7 @@ def test_ordered_cover_is_the_same_at_every_size(spark):
     )
     solve = dict(group=[], k=4, z=5, alpha=2.0, weight="weight", order=("bucket", "rank"))
     small = sorted(weighted_cover(points, **solve).collect())
-    assert sorted(weighted_cover(points, **solve, max_group_rows=10, block_rows=16).collect()) == small
+    assert sorted(weighted_cover(points, **solve, max_group_rows=10).collect()) == small
     light = points.withColumn("weight", F.lit(0).cast("long"))
     for most in (10, 1000):
         with pytest.raises(ValueError):
