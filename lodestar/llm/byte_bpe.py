@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
@@ -36,9 +37,9 @@ SPLIT_PATTERN = (
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Characters of text whose pieces are replayed together.
-REPLAY_CHARS = 1_500_000
+REPLAY_CHARS = 400_000
 #: Pieces remembered by a worker; beyond this it starts afresh, which costs time only.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -171,7 +172,7 @@ class Encoder:
             yield b"".join([known[piece] for piece in pieces])
 
 
-_encoders: dict[int, Encoder] = {}  # of this Python worker, by the broadcast's id
+_encoders: dict[str, Encoder] = {}  # of this Python worker, by the call that asked for it
 
 
 def encode(
@@ -187,7 +188,7 @@ def encode(
     columns stay; a column already called ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    key = id(shared)
+    key = uuid.uuid4().hex
 
     @F.pandas_udf(T.BinaryType())
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
