@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import tokenize, word_length
 from lodestar.operators.ordering import top_n, top_n_per_group
+from lodestar.session import bounded_broadcast, store
+
+#: A word in more than this share of all documents is common.
+COMMON_SHARE = 0.001
+#: Common words are broadcast while they are at most this many.
+BROADCAST_WORDS = 1_000_000
 
 
 def document_tokens(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -172,3 +178,29 @@ def word_statistics(docs: DataFrame, counts: DataFrame) -> DataFrame:
         "total_length",
         F.when(F.col("n_words") > 0, F.expr("total_length div n_words")).cast("bigint").alias("avg_length"),
     )
+
+
+def document_keywords(docs: DataFrame, h: int = 10) -> DataFrame:
+    """``doc_id, rank, word, n, n_docs, score``: the words that set each document apart.
+
+    The score is ``n ln(N / n_docs)`` rounded to six decimals, for a word that occurs n
+    times in the document and in n_docs of all N documents.  Each document has its first
+    ``h`` words by score, then by word; one without tokens has none.
+
+    A common word has a row in very many documents.  Words in more than one document of a
+    thousand are few, at most a thousand times the words of a mean document, so their
+    frequencies are broadcast; only the rows of rarer words are shuffled by word.
+    """
+    counts = store(document_term_counts(docs), "term-counts")
+    total = docs.count()
+    frequencies = store(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs")), "document-frequencies")
+    is_common = F.col("n_docs") > total * COMMON_SHARE
+    common, _ = bounded_broadcast(frequencies.where(is_common), BROADCAST_WORDS)
+    found = counts.join(common, "word").unionByName(
+        counts.join(common, "word", "left_anti").join(frequencies.where(~is_common), "word")
+    )
+    score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("n_docs")), 6)
+    order = [F.col("score").desc(), F.col("word").asc()]
+    return top_n_per_group(found.withColumn("score", score), ["doc_id"], order, h).select(
+        "doc_id", "rank", "word", "n", "n_docs", "score"
+    )

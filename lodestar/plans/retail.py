@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.operators import retail
+from lodestar.operators import baskets, retail
 from lodestar.session import scratch_path
 from lodestar.sources.tables import invoice_lines
 
@@ -172,3 +172,25 @@ WHERE rank <= 5
 def approx_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers per product in one pass with small memory."""
     return retail.approx_product_popularity(invoice_lines(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str, h: int = 10) -> DataFrame:
+    """For every product, the h products most often bought on the same invoice."""
+    return baskets.bought_together(invoice_lines(spark, folder), h)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT invoice_no, product_id FROM invoice_lines WHERE quantity > 0),
+sizes AS (SELECT product_id, count(*) AS n_baskets FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS partner_id, count(*) AS n_both
+  FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.product_id <> b.product_id
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (
+    PARTITION BY product_id ORDER BY n_both DESC, partner_id) AS INTEGER) AS rank
+  FROM pairs QUALIFY rank <= 10)
+SELECT r.product_id, rank, partner_id, n_both, s.n_baskets, n_both / s.n_baskets AS confidence,
+       n_both / s.n_baskets / (p.n_baskets / (SELECT count(DISTINCT invoice_no) FROM held)) AS lift
+FROM ranked r JOIN sizes s ON s.product_id = r.product_id JOIN sizes p ON p.product_id = partner_id
+"""

@@ -217,3 +217,20 @@ SELECT (SELECT count(*) FROM corpus_lines) AS n_docs,
          AS avg_length
 FROM (SELECT word, count(*) AS n FROM tokens GROUP BY word)
 """
+
+
+def document_keywords(spark: SparkSession, folder: str, h: int = 10) -> DataFrame:
+    """The h most characteristic words of each document."""
+    return words.document_keywords(corpus_lines(spark, folder), h)
+
+
+DOCUMENT_KEYWORDS_SQL = TOKENS_SQL + """,
+counts AS (SELECT doc_id, word, count(*) AS n FROM tokens GROUP BY doc_id, word),
+scored AS (
+  SELECT doc_id, word, n, count(*) OVER (PARTITION BY word) AS n_docs FROM counts),
+ranked AS (
+  SELECT *, round(n * ln((SELECT count(*) FROM corpus_lines) / n_docs), 6) AS score FROM scored)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n, n_docs, score
+FROM ranked QUALIFY rank <= 10
+"""

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ SQL_CHECKED = [
     (q.word_statistics_by_collection, q.WORD_STATISTICS_BY_COLLECTION_SQL),
     (q.top_words_by_collection, q.TOP_WORDS_BY_COLLECTION_SQL),
     (q.word_statistics_job, q.WORD_STATISTICS_JOB_SQL),
+    (q.document_keywords, q.DOCUMENT_KEYWORDS_SQL),
 ]
 
 
@@ -95,3 +98,18 @@ def test_term_counts_sum_to_token_counts(spark, sf001):
     per_doc = q.document_term_counts(spark, sf001).groupBy("doc_id").agg(F.sum("n").alias("n"))
     tokens = q.tokenize(spark, sf001).groupBy("doc_id").agg(F.count("*").alias("n"))
     assert per_doc.exceptAll(tokens).count() == 0
+
+
+@pytest.mark.parametrize("common_share", [0.001, 0.4, 1.0])
+def test_keywords_weigh_rare_words_and_break_ties_by_word(spark, common_share, monkeypatch):
+    monkeypatch.setattr(words, "COMMON_SHARE", common_share)
+    texts = ["the the owl", "the b a", "the a", "   ", "", "the owl owl owl"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = sorted(map(tuple, words.document_keywords(docs, 2).collect()))
+    assert found == [
+        (0, 1, "owl", 1, 2, round(math.log(3), 6)), (0, 2, "the", 2, 4, round(2 * math.log(1.5), 6)),
+        (1, 1, "b", 1, 1, round(math.log(6), 6)), (1, 2, "a", 1, 2, round(math.log(3), 6)),
+        (2, 1, "a", 1, 2, round(math.log(3), 6)), (2, 2, "the", 1, 4, round(math.log(1.5), 6)),
+        (4, 1, "", 1, 1, round(math.log(6), 6)),
+        (5, 1, "owl", 3, 2, round(3 * math.log(3), 6)), (5, 2, "the", 1, 4, round(math.log(1.5), 6)),
+    ]
