@@ -8,7 +8,8 @@ quarantine queries return the rejected lines.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +152,7 @@ class PopularityReport:
     n_pairs: int
     report_path: str
     quarantine_path: str
+    times: dict[str, float] = field(default_factory=dict)
 
 
 def run_popularity_report(
@@ -175,15 +177,18 @@ def run_popularity_report(
     """
     if h < 0:
         raise ValueError("h must be non-negative")
+    started = time.perf_counter()
     out = output or scratch_path(spark, "popularity-job")
     if partitions:
         lines = lines.repartition(partitions)
     classified = materialize(feeds.classify_invoice_lines(lines))
     n_lines = classified.count()
     feeds.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    read = time.perf_counter()
     accepted = feeds.accepted_invoice_lines(classified)
     pairs = materialize(retail.product_customer_pairs(accepted, country))
     n_pairs = pairs.count()
+    paired = time.perf_counter()
     pop = retail.popularity_from_pairs(pairs)
     if h > 0:
         report = retail.top_products(pop, h)
@@ -198,7 +203,8 @@ def run_popularity_report(
     )
     retail.write_report(text, f"{out}/report")
     log.info("popularity job: %d lines read, %d distinct pairs", n_lines, n_pairs)
-    return PopularityReport(report, n_lines, n_pairs, f"{out}/report", f"{out}/quarantine")
+    times = {"read": read - started, "pairs": paired - read, "report": time.perf_counter() - paired}
+    return PopularityReport(report, n_lines, n_pairs, f"{out}/report", f"{out}/quarantine", times)
 
 
 def popularity_report_job(

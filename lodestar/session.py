@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +45,47 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+#: The folder of the job that runs, if it owns its working tables.
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name below the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/lodestar/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name, unique to this call.
+
+    It lies in the folder of the running job (:func:`working_tables`), else below the
+    checkpoint root.
+    """
+    parent = _job_folder.get() or f"{checkpoint_root(spark)}/lodestar"
+    return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def working_tables(spark: SparkSession, job: str) -> Iterator[None]:
+    """Keep all working tables of a job in one new folder and delete it at the end.
+
+    The folder goes whether the job succeeds or fails.  DataFrames that read its tables are
+    of no use afterwards, so a job takes its results, or writes them elsewhere, before it
+    leaves the block.
+    """
+    fs, folder = _fs(spark, scratch_path(spark, job))
+    fs.mkdirs(folder)
+    before = _job_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _job_folder.reset(before)
+        fs.delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and cut its lineage.
 
     Used for intermediate results that are read more than once, or whose
-    recomputation after an executor loss would repeat a long lineage.
+    recomputation after an executor loss would repeat a long lineage.  A job that owns its
+    working tables gets a Parquet table instead, which is deleted with the others.
     """
+    if _job_folder.get():
+        return store(df, "table")
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
