@@ -175,6 +175,18 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}  # of this Python worker, by the call that asked for it
 
 
+def _encoder(key: str, ranks: dict[bytes, int], pattern: str) -> Encoder:
+    """This worker's encoder for the call named ``key``."""
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(ranks, pattern)
+    return _encoders[key]
+
+
+def _decoded(ids: bytes | None, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(
     docs: DataFrame,
     ranks: dict[bytes, int],
@@ -192,11 +204,9 @@ def encode(
 
     @F.pandas_udf(T.BinaryType())
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = Encoder(shared.value, pattern)
+        encoder = _encoder(key, shared.value, pattern)
         for batch in batches:
-            yield pd.Series(list(_encoders[key].encode(batch)), dtype=object)
+            yield pd.Series(list(encoder.encode(batch)), dtype=object)
 
     return docs.withColumn(ids, encode_texts(F.col(text)))
 
@@ -212,16 +222,32 @@ def decode(
 
     @F.pandas_udf(T.BinaryType())
     def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
+        tokens = shared.value
         for batch in batches:
-            yield pd.Series(
-                [b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch],
-                dtype=object,
-            )
+            yield pd.Series([_decoded(ids, tokens) for ids in batch], dtype=object)
 
     return encoded.withColumn(decoded, decode_ids(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``tokens``, a struct of the packed ``ids`` of ``text`` and the bytes ``decoded`` from them.
+
+    The same as :func:`encode` and then :func:`decode`, in one Python step instead of two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    key = uuid.uuid4().hex
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(key, shared.value, pattern)
+        tokens = {rank: token for token, rank in shared.value.items()}
+        for batch in batches:
+            ids = list(encoder.encode(batch))
+            yield pd.DataFrame({"ids": ids, "decoded": [_decoded(x, tokens) for x in ids]}, dtype=object)
+
+    return docs.withColumn("tokens", code(F.col("text")))
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and report counts and digests of both.
 
@@ -230,11 +256,11 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """
     ranks = read_ranks(ranks_path(tokenizer_dir))
     docs = documents(spark, folder).select("doc_id", "text")
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -33,6 +34,26 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
         assert bytes(row.decoded).decode() == text
 
 
+def test_digests_are_those_of_tiktokens_ids(spark, tmp_path):
+    ranks = byte_bpe.read_ranks(byte_bpe.ranks_path())
+    peer = tiktoken.Encoding(
+        "peer", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    rows = texts(100)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    found = byte_bpe.token_digests(spark, f"{tmp_path}/full").collect()
+    assert len(found) == len(rows)
+    for row in found:
+        ids = np.array(peer.encode_ordinary(rows[row.doc_id] or ""), "<u4")
+        text = (rows[row.doc_id] or "").encode()
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(ids.tobytes()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
+    assert byte_bpe.token_digests(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_merges_of_lower_rank_come_first_within_a_word():
     # "ab" joins at rank 257 and makes room for "abab" at rank 256.
     ranks = {bytes([b]): b for b in range(256)} | {b"abab": 256, b"ab": 257}
