@@ -154,14 +154,14 @@ def label_outliers(assigned: DataFrame, group: Sequence[str], z: int) -> DataFra
 
     Points are ordered by distance descending, then id ascending.  The top z
     of each group are at most z times the number of groups, and are joined
-    back by id.
+    back by group and id.
     """
     if z < 0:
         raise ValueError("z must be non-negative")
     top = top_rows(assigned, group, [F.col("distance").desc(), F.col("id").asc()], z, "_rank")
-    flagged = top.select("id", F.lit(True).alias("_outlier"))
+    flagged = top.select(*group, "id", F.lit(True).alias("_outlier"))
     side, _ = bounded_broadcast(flagged, 4_000_000)
-    return assigned.join(side, "id", "left").select(
+    return assigned.join(side, [*group, "id"], "left").select(
         *assigned.columns, F.coalesce("_outlier", F.lit(False)).alias("is_outlier")
     )
 
