@@ -70,6 +70,14 @@ def test_crowded_tile_is_dealt_to_several_tasks(spark):
     assert (weights.ball_weight == 30_000).all() and len(weights) == 30_000
 
 
+@pytest.mark.parametrize("limit", [8_192, 3])
+def test_ball_weights_are_the_same_in_crowded_cells(spark, limit, monkeypatch):
+    monkeypatch.setattr(neighbors, "CROWD_ROWS", limit)
+    rows = places(300, 12)
+    expected = [(a, sum(np.hypot(x[0] - y[0], x[1] - y[1]) <= 3.0 for _, y in rows)) for a, x in rows]
+    assert sorted(map(tuple, neighbors.ball_weights(frame(spark, rows), 3.0).collect())) == expected
+
+
 @pytest.mark.parametrize("limit", [8_192, 3])
 def test_radius_join_lists_all_pairs_of_crowded_cells_and_places(spark, limit, monkeypatch):
     monkeypatch.setattr(neighbors, "CROWD_ROWS", limit)
