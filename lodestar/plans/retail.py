@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.operators import baskets, retail
+from lodestar.operators import baskets, retail, returns, trends
 from lodestar.session import scratch_path
 from lodestar.sources.tables import invoice_lines
 
@@ -194,3 +194,68 @@ SELECT r.product_id, rank, partner_id, n_both, s.n_baskets, n_both / s.n_baskets
        n_both / s.n_baskets / (p.n_baskets / (SELECT count(DISTINCT invoice_no) FROM held)) AS lift
 FROM ranked r JOIN sizes s ON s.product_id = r.product_id JOIN sizes p ON p.product_id = partner_id
 """
+
+
+def product_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of every product that customers bought, gave back and kept."""
+    return returns.product_returns(invoice_lines(spark, folder))
+
+
+PRODUCT_RETURNS_JOB_SQL = """
+WITH moved AS (
+  SELECT product_id, customer_id, invoice_ts, CAST(quantity AS BIGINT) AS units
+  FROM (SELECT DISTINCT * FROM invoice_lines) WHERE customer_id IS NOT NULL AND quantity <> 0),
+running AS (
+  SELECT *, sum(units) OVER (PARTITION BY product_id, customer_id ORDER BY invoice_ts, units < 0
+                             ROWS UNBOUNDED PRECEDING) AS held FROM moved),
+pairs AS (
+  SELECT product_id, customer_id, sum(greatest(units, 0)) AS sold, -sum(least(units, 0)) AS cancelled,
+         greatest(-min(held), 0) AS unmatched
+  FROM running GROUP BY ALL)
+SELECT product_id, CAST(sum(sold) AS BIGINT) AS units_sold,
+       CAST(sum(cancelled - unmatched) AS BIGINT) AS units_returned,
+       CAST(sum(unmatched) AS BIGINT) AS units_unmatched,
+       count(*) FILTER (sold > 0) AS buyers, count(*) FILTER (sold > cancelled - unmatched) AS keepers,
+       CAST(sum(cancelled - unmatched) AS DOUBLE) / nullif(sum(sold), 0) AS return_rate
+FROM pairs GROUP BY product_id
+"""
+
+
+def popularity_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten most popular products of the last 30 days, with their rank a week earlier."""
+    return trends.popularity_trend(invoice_lines(spark, folder))
+
+
+POPULARITY_TREND_JOB_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT product_id, customer_id, CAST(invoice_ts AS DATE) AS bought_on
+  FROM invoice_lines WHERE {_PURCHASES}),
+days AS (
+  SELECT CAST(unnest(generate_series(min(bought_on), max(bought_on), INTERVAL 1 DAY)) AS DATE) AS day FROM bought),
+popular AS (
+  SELECT day, product_id, count(DISTINCT customer_id) AS popularity
+  FROM days JOIN bought ON bought_on BETWEEN day - 29 AND day GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY popularity DESC, product_id) AS INTEGER) AS rank
+  FROM popular)
+SELECT r.day, r.rank, r.product_id, r.popularity, e.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked e ON e.product_id = r.product_id AND e.day = r.day - 7
+WHERE r.rank <= 10
+"""
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new customers that buys again in every later month."""
+    return trends.customer_retention(invoice_lines(spark, folder))
+
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month
+  FROM invoice_lines WHERE {_PURCHASES}),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS n_active, count(*) / cohort_size AS retention
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
