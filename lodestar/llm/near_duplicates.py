@@ -311,11 +311,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     are judged by their own texts; of those that repeat the text too, one stays.
     """
     gone = _grouped(docs, 5, 80, key, text).where("key is not null and row <> least")
-    gone = gone.select(F.col("key").alias(key), F.col("row.name").alias("_name")).distinct()
-    kept = docs.withColumn("_name", F.xxhash64(text)).join(gone, [key, "_name"], "left_anti")
+    name = "_name"
+    while name in docs.columns:
+        name += "_"
+    gone = gone.select(F.col("key").alias(key), F.col("row.name").alias(name)).distinct()
+    kept = docs.withColumn(name, F.xxhash64(text)).join(gone, [key, name], "left_anti")
     return (
         kept.where(F.col(key).isNotNull())
-        .dropDuplicates([key, "_name"])
+        .dropDuplicates([key, name])
         .unionByName(kept.where(F.col(key).isNull()))
         .select(docs.columns)
     )

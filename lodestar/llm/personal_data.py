@@ -165,17 +165,29 @@ def _in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda x: x["span"])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns called _0, _1 and so on, which no working column is called."""
+    return docs.toDF(*(f"_{i}" for i in range(len(docs.columns))))
+
+
+def _named(rows: DataFrame, names: list[str], new: str, value: Column) -> DataFrame:
+    """The numbered columns of ``rows`` under their ``names`` again, and ``value`` as ``new``."""
+    kept = [F.col(f"_{i}").alias(name) for i, name in enumerate(names) if name != new]
+    return rows.select(*kept, value.alias(new))
+
+
 def find_entities(docs: DataFrame, text: str = "text", entities: str = "entities") -> DataFrame:
     """Add ``entities``, an array of (kind, start, end, value) of the fixed patterns.
 
     Positions are in code points, end exclusive.  A null or empty text has none.
+    Other columns stay, whatever their names; one called like ``entities`` is replaced.
     """
-    rows = docs
+    rows, text = _numbered(docs), f"_{docs.columns.index(text)}"
     for p in PATTERNS:
         rows = _add_matches(rows, text, p.kind, F.lit(p.regex), F.col(text).rlike(p.hint))
         if p.passes:
             rows = rows.withColumn(p.kind, F.filter(p.kind, lambda s: p.passes(s["value"])))
-    return rows.withColumn(entities, _in_order(F.concat(*KINDS))).drop(*KINDS)
+    return _named(rows, docs.columns, entities, _in_order(F.concat(*KINDS)))
 
 
 def _terms(rows: DataFrame) -> DataFrame:
@@ -259,6 +271,8 @@ def find_personal_data(
     Positions are in code points, end exclusive, sorted by start.  Null and empty
     texts have none.  Other columns stay; one called like ``spans`` is replaced.
     """
+    names = docs.columns
+    docs, text = _numbered(docs), f"_{names.index(text)}"
     judged = find_entities(docs, text, "_entities")
     found = F.col("_entities")
     if not terms.isEmpty():
@@ -275,7 +289,7 @@ def find_personal_data(
         judged = _add_matches(judged, text, TERM, regex, F.col("_words").isNotNull())
         found = _in_order(F.concat(found, TERM))
     plain = F.transform(found, lambda s: s.dropFields("value"))
-    return judged.withColumn(spans, plain).drop("_entities", "_name", "_words", TERM)
+    return _named(judged, names, spans, plain)
 
 
 def sanitize(found: DataFrame, text: str = "text", spans: str = "personal_data") -> DataFrame:

@@ -191,3 +191,19 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert found["http://example.org"].rule is None and found["http://notorg/"].rule is None
     assert (found[None].host, found[None].path, found[None].verdict) == ("", "", "allow")
     assert urls.judge_urls(table.where(F.lit(False))).count() == 0
+
+
+def test_personal_data_leaves_columns_of_any_name_alone(spark):
+    # Invented addresses.
+    names = ["email", "ip", "card", "phone", "term", "_name", "_words", "_entities", "_email_found"]
+    schema = "doc_id long, text string, " + ", ".join(f"{n} string" for n in names)
+    rows = [(1, "Bob at x@y.example", *names), (2, None, *[None] * len(names))]
+    docs = spark.createDataFrame(rows, schema)
+    for listed in ([], [("Bob",)]):
+        terms = spark.createDataFrame(listed, "term string")
+        found = personal_data.find_personal_data(docs, terms)
+        assert found.columns == [*docs.columns, "personal_data"]
+        assert sorted(tuple(r)[:-1] for r in found.collect()) == rows
+        spans = {r.doc_id: [s.kind for s in r.personal_data] for r in found.collect()}
+        assert spans == {1: ["term"] * len(listed) + ["email"], 2: []}
+    assert personal_data.find_personal_data(docs.limit(0), terms).count() == 0
