@@ -1,7 +1,8 @@
 """Products bought together: which products share baskets, and how much more than by chance.
 
 A basket with n products holds n (n - 1) / 2 pairs.  Pairs are made by joining each basket
-with itself, the smaller product first, and counted before they are shuffled.  A very
+with itself, the smaller product first.  Their number is known from the baskets' sizes, so
+pairs are made and counted in as many tasks as keep each one's memory small.  A very
 large basket is cut into parts that meet in different tasks, so a wholesale order with
 thousands of products does not hold up one of them.
 """
@@ -17,6 +18,8 @@ from lodestar.session import store
 
 #: Products of one basket that stay together.
 PART_PRODUCTS = 500
+#: Pairs that one task makes or counts, on average.
+TASK_PAIRS = 2_000_000
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -26,17 +29,23 @@ def baskets(lines: DataFrame) -> DataFrame:
 
 def basket_pairs(held: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:
     """``product_id, partner_id`` with ``product_id < partner_id``, once for every shared basket."""
-    parts = F.ceil(F.count("*") / part_products).cast("int").alias("_parts")
-    crowded = store(held.groupBy("invoice_no").agg(parts).where("_parts > 1"), "large-baskets")
+    sizes = held.groupBy("invoice_no").agg(F.count("*").alias("_n"))
+    parts = F.ceil(F.col("_n") / part_products).cast("int").alias("_parts")
+    crowded = store(sizes.select("invoice_no", parts).where("_parts > 1"), "large-baskets")
+    pairs = sizes.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
+    tasks = int(pairs // TASK_PAIRS) + 1
     sized = held.join(crowded, "invoice_no", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
     own_part = F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_part")
     every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
     left = sized.select("invoice_no", own_part, "product_id")
     right = sized.select("invoice_no", every_part, F.col("product_id").alias("partner_id"))
+    meet = ["invoice_no", "_part"]
     return (
-        left.join(right, ["invoice_no", "_part"])
+        left.repartition(tasks, *meet)
+        .join(right.repartition(tasks, *meet), meet)
         .where(F.col("product_id") < F.col("partner_id"))
         .select("product_id", "partner_id")
+        .repartition(tasks, "product_id", "partner_id")
     )
 
 
@@ -49,10 +58,13 @@ def bought_together(lines: DataFrame, h: int = 10, part_products: int = PART_PRO
     """
     held = store(baskets(lines), "baskets")
     once = basket_pairs(held, part_products).groupBy("product_id", "partner_id").agg(F.count("*").alias("n_both"))
-    once = store(once, "basket-pairs")
-    both_ways = once.unionByName(
-        once.select(F.col("partner_id").alias("product_id"), F.col("product_id").alias("partner_id"), "n_both")
+    # Turned around where they are counted, so each task ranks only the pairs that it counted.
+    one, other = F.col("product_id"), F.col("partner_id")
+    ways = F.array(
+        F.struct(one.alias("product_id"), other.alias("partner_id")),
+        F.struct(other.alias("product_id"), one.alias("partner_id")),
     )
+    both_ways = once.select(F.inline(ways), "n_both")
     top = top_n_per_group(both_ways, ["product_id"], [F.col("n_both").desc(), F.col("partner_id").asc()], h)
     sizes = held.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
     partners = sizes.select(F.col("product_id").alias("partner_id"), F.col("n_baskets").alias("_n_partner"))
