@@ -28,9 +28,9 @@ from lodestar.session import list_partition_values, materialize, scratch_path
 from lodestar.sources.tables import invoice_lines
 
 _SNAPSHOT_SCHEMA = "product_id string, popularity bigint, last_day date"
-# Arriving pairs are broadcast against the stored pairs up to this many rows
-# (about 100 MB); beyond it both sides are shuffled.
-BROADCAST_PAIRS = 2_000_000
+# Arriving pairs are broadcast against the stored pairs up to this many rows (about
+# 2 MB a merge, all of which pass the driver); beyond it both sides are shuffled.
+BROADCAST_PAIRS = 50_000
 _PAIR_SCHEMA = "product_id string, customer_id bigint, day date"
 
 

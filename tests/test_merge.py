@@ -59,3 +59,15 @@ def test_shuffled_anti_join_gives_the_same_store(spark, monkeypatch):
     monkeypatch.setattr(merge, "BROADCAST_PAIRS", 0)
     shuffled = _table(merge.merge_arrivals(spark, lines, scratch_path(spark, "merge-test"), 1))
     assert shuffled == broadcast
+
+
+def test_many_arriving_pairs_do_not_pass_the_driver(spark, monkeypatch):
+    sent = []
+    broadcast = merge.F.broadcast
+    monkeypatch.setattr(merge.F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    day = dt.date(2024, 1, 1)
+    arrivals = spark.range(60_000).selectExpr("'A' AS product_id", "id AS customer_id", "date'2024-01-01' AS day")
+    store = scratch_path(spark, "merge-test")
+    merge._merge_arrivals(spark, arrivals, store, [day])
+    assert _table(merge.current_popularity(spark, store)) == [("A", 60_000, day)]
+    assert sum(sent) == 0
