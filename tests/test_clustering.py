@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import distance, traversal
+from lodestar.operators import distance, kernels, traversal
 from lodestar.operators.cover import weighted_cover
 from lodestar.operators.traversal import farthest_first, weighted_coreset
 from lodestar.plans import kcenter
@@ -264,3 +265,27 @@ def test_traversal_of_no_points_is_empty(spark):
     df = _random_groups(spark, 0, 0, 1)
     assert farthest_first(df, ["g"], 3, with_weights=True, kernel_rows=0).count() == 0
     assert farthest_first(df, ["g"], 3).count() == 0
+
+
+def test_cover_tries_no_radius_that_must_fail(monkeypatch):
+    points = [[1000.0 * (i // 2), i % 2 / 1000] for i in range(16)]
+    tried = []
+    weigh = kernels._Distances.ball_weights
+    monkeypatch.setattr(
+        kernels._Distances, "ball_weights", lambda self, r, w: tried.append(r) or weigh(self, r, w)
+    )
+    got = kernels.greedy_cover(np.array(points), np.ones(16), 3, 2, 0.0, 6)
+    assert got == bf.greedy_cover(points, [1] * 16, 3, 2, 0.0)
+    assert got[3] > 15
+    assert len(set(tried)) <= 3
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e7])
+@pytest.mark.parametrize("dim", [2, 3, 8])
+def test_weights_near_are_exact_on_the_edge_of_a_ball(dim, offset):
+    rng = np.random.default_rng(dim)
+    points = rng.integers(0, 4, (300, dim)) * 0.1 + offset
+    weights = rng.integers(1, 5, 300)
+    for radius in kernels.distances_to(points, points[0])[1:6]:
+        want = (kernels.distance_block(points, points) <= radius) @ weights
+        assert kernels.weights_near(points, points, weights, radius).tolist() == want.tolist()
