@@ -20,6 +20,7 @@ import os
 import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 REPLAY_CHARS = 400_000
 #: Pieces remembered by a worker; beyond this it starts afresh, which costs time only.
 REMEMBERED_PIECES = 200_000
+#: Encoded texts that a worker hands back together.
+PART_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -172,6 +175,12 @@ class Encoder:
             yield b"".join([known[piece] for piece in pieces])
 
 
+def _in_parts(ids: Iterator[bytes]) -> Iterator[pd.Series]:
+    """The encoded texts in short columns, so that a worker never holds those of a whole batch."""
+    while part := list(islice(ids, PART_ROWS)):
+        yield pd.Series(part, dtype=object)
+
+
 _encoders: dict[str, Encoder] = {}  # of this Python worker, by the call that asked for it
 
 
@@ -206,7 +215,7 @@ def encode(
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(key, shared.value, pattern)
         for batch in batches:
-            yield pd.Series(list(encoder.encode(batch)), dtype=object)
+            yield from _in_parts(encoder.encode(batch))
 
     return docs.withColumn(ids, encode_texts(F.col(text)))
 

@@ -63,6 +63,13 @@ def test_merges_of_lower_rank_come_first_within_a_word():
         assert np.frombuffer(ids, "<u4").tolist() == peer.encode_ordinary(word)
 
 
+def test_encoded_texts_are_handed_back_before_the_batch_ends():
+    read = []
+    parts = byte_bpe._in_parts(read.append(i) or b"%d" % i for i in range(1201))
+    assert len(next(parts)) == len(read) == 500
+    assert [len(part) for part in parts] == [500, 201]
+
+
 def test_permutation_gives_every_slot_once():
     for count in (1, 2, 3, 5, 64, 65, 1000):
         slots = training_order.permute(np.arange(count), count, key=3)
