@@ -20,11 +20,12 @@ nothing beyond the first pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
@@ -33,6 +34,8 @@ from lodestar.llm.tables import documents
 from lodestar.session import store
 
 BINS, ROWS = 128, 4
+#: Sets whose sizes differ by less than this factor can share a size class.
+SIZE_STEP = 1.04
 _EMPTY = np.uint64(2**64 - 1)
 #: For every bin, the order in which it looks for a filled one, itself first.
 _DONORS = np.array(
@@ -170,6 +173,11 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _size_class(n: Column) -> Column:
+    """A number for sets of about the same size, which grows with the size."""
+    return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+
 def _rare_edges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that no star has ruled out.
 
@@ -178,6 +186,10 @@ def _rare_edges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     even earlier in the smaller.  The order starts with shingles that only one
     component has, which link nothing, and goes on from rare to frequent.  A passage
     that very many texts quote is then looked up only by texts that have little else.
+
+    How much of a set is left from a shingle on bounds the size of the sets that it can be
+    similar to.  Texts are joined on the shingle and on both sizes, so a shingle of very many
+    texts pairs only those that it can link.
     """
     spread = F.min("component") < F.max("component")
     mixed = members.groupBy("bucket").agg(spread.alias("mixed")).where("mixed").select("bucket")
@@ -203,22 +215,28 @@ def _rare_edges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.col("left") >= percent * F.col("n")),
         "rare-shingles",
     )
-    small = heads.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n"))
-
-    def side(rows: DataFrame, x: str) -> DataFrame:
-        return rows.select(
-            "shingle", *(F.col(c).alias(f"{x}_{c}") for c in ("component", "set_name", "n", "left"))
+    # Two texts can be similar if (100 + percent) * left >= percent * (n + the other's n) for both.
+    most = F.floor((100 + percent) * F.col("left") / percent) - F.col("n")
+    larger = (F.col("n"), F.least(most, F.floor(100 * F.col("n") / percent)))
+    smaller = (F.ceil(percent * F.col("n") / 100), F.least(most, F.col("n")))
+
+    def side(x: str, y: str, sizes: tuple[Column, Column]) -> DataFrame:
+        """Rows of side ``x`` for each size class on side ``y`` that holds some of ``sizes``."""
+        classes = F.explode(F.sequence(*map(_size_class, sizes))).alias(f"{y}_class")
+        names = (F.col(c).alias(f"{x}_{c}") for c in ("component", "set_name", "n", "left"))
+        return heads.where(sizes[0] <= sizes[1]).select(
+            "shingle", _size_class(F.col("n")).alias(f"{x}_class"), classes, *names
         )
 
     # Components are paired before their members, so a large one is never paired with itself.
-    keys_a, keys_b = (["shingle", f"{x}_component"] for x in ("a", "b"))
-    a, b = side(small, "a"), side(heads, "b")
+    a, b = side("a", "b", larger), side("b", "a", smaller)
+    keys = ["shingle", "a_class", "b_class"]
     return (
-        a.select(keys_a).distinct()
-        .join(b.select(keys_b).distinct(), "shingle")
+        a.select(*keys, "a_component").distinct()
+        .join(b.select(*keys, "b_component").distinct(), keys)
         .where("a_component <> b_component")
-        .join(a, keys_a)
-        .join(b, keys_b)
+        .join(a, [*keys, "a_component"])
+        .join(b, [*keys, "b_component"])
         .where((F.col("a_n") <= F.col("b_n")) & (100 * F.col("a_n") >= percent * F.col("b_n")))
         .where((100 + percent) * F.least("a_left", "b_left") >= percent * (F.col("a_n") + F.col("b_n")))
         .select(
