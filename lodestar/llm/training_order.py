@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.llm import byte_bpe
 from lodestar.llm.shingles import mix
@@ -23,6 +25,18 @@ from lodestar.session import store
 ROUNDS = 4
 #: Groups in which documents are numbered; each is sorted in one task.
 GROUPS = 4096
+#: Token ids below this can be moved as 16-bit integers.
+SHORT_IDS = 2**16
+
+
+def _repacked(packed: bytes, old: str, new: str) -> bytes:
+    """Packed integers of type ``old`` as packed integers of type ``new``."""
+    return np.frombuffer(packed, old).astype(new).tobytes()
+
+
+@F.pandas_udf(T.BinaryType())
+def _shortened(ids: pd.Series) -> pd.Series:
+    return pd.Series([_repacked(x, "<u4", "<u2") for x in ids], dtype=object)
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -44,12 +58,19 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def cut_sequences(
-    encoded: DataFrame, stride: int, padding: bytes = b"\0", key: str = "doc_id", ids: str = "ids"
+    encoded: DataFrame,
+    stride: int,
+    padding: bytes = b"\0",
+    key: str = "doc_id",
+    ids: str = "ids",
+    short: bool = False,
 ) -> DataFrame:
     """``key, part, number, data``: each row's packed ids in parts of ``stride`` bytes.
 
     The last part is filled up with ``padding``.  Numbers run from 0 without gaps,
     in an order that depends on keys and ids alone.  Null and empty ids have no part.
+    With ``short``, ids and padding are 32-bit integers below ``SHORT_IDS``, and ``data``
+    has them as 16-bit ones, so that half the bytes are moved.
     """
     if stride % len(padding):
         raise ValueError("the stride must be a multiple of the padding's length")
@@ -68,6 +89,9 @@ def cut_sequences(
     in_group = (
         Window.partitionBy("group").orderBy("name", "key").rowsBetween(Window.unboundedPreceding, -1)
     )
+    if short:
+        rows = rows.withColumn("ids", _shortened("ids"))
+        stride, padding = stride // 2, _repacked(padding, "<u4", "<u2")
     placed = rows.withColumn("at", F.coalesce(F.sum("parts").over(in_group), F.lit(0))).join(
         F.broadcast(first), "group"  # at most GROUPS rows
     )
@@ -83,12 +107,13 @@ def cut_sequences(
 
 
 def write_order(
-    sequences: DataFrame, count: int, seed: int, per_shard: int, key: str = "doc_id"
+    sequences: DataFrame, count: int, seed: int, per_shard: int, key: str = "doc_id", short: bool = False
 ) -> DataFrame:
     """``shard, first_slot, keys, data``: the sequences of each range of ``per_shard`` slots.
 
     ``sequences`` has key, number (0 to ``count`` - 1, each once) and data of one
-    length.  ``keys`` names the row that each sequence comes from.
+    length.  ``keys`` names the row that each sequence comes from.  ``short`` data is
+    turned back into 32-bit integers once it has reached its shard.
     """
 
     @F.pandas_udf("long")
@@ -98,17 +123,30 @@ def write_order(
     placed = sequences.withColumn("slot", slot("number")).withColumn(
         "shard", F.floor(F.col("slot") / per_shard)
     )
-    return (
-        placed.repartitionByRange("shard")
-        .groupBy("shard")
-        .agg(
-            F.min("slot").alias("first_slot"),
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("slot", F.col(key).alias("key")))), lambda x: x["key"]
-            ).alias("keys"),
-            F.expr("listagg(data) within group (order by slot)").alias("data"),
+
+    def join(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("slot")
+        data = b"".join(rows["data"].to_pylist())
+        keys = rows["key"].combine_chunks()
+        return pa.table(
+            {
+                "shard": rows["shard"][:1],
+                "first_slot": rows["slot"][:1],
+                "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
+                "data": [_repacked(data, "<u2", "<u4") if short else data],
+            }
         )
+
+    schema = T.StructType(
+        [
+            T.StructField("shard", T.LongType()),
+            T.StructField("first_slot", T.LongType()),
+            T.StructField("keys", T.ArrayType(sequences.schema[key].dataType)),
+            T.StructField("data", T.BinaryType()),
+        ]
     )
+    rows = placed.select("shard", "slot", F.col(key).alias("key"), "data")
+    return rows.repartitionByRange("shard").groupBy("shard").applyInArrow(join, schema)
 
 
 def read_from(shards: DataFrame, slot: int, stride: int) -> DataFrame:
@@ -136,7 +174,9 @@ def shuffled_tokens(
     ranks = byte_bpe.read_ranks(byte_bpe.ranks_path(tokenizer_dir))
     docs = documents(spark, folder).select("doc_id", "text")
     # Stored, as the ids are read several times and encoding is the dearest step.
-    encoded = store(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), "token-ids")
+    encoded = store(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), "token-ids", "zstd")
     count = encoded.agg(F.sum(F.ceil(F.octet_length("ids") / stride))).first()[0] or 0
-    padding = np.array([max(ranks.values()) + 1], "<u4").tobytes()
-    return write_order(cut_sequences(encoded, stride, padding), count, seed, per_shard)
+    unused = max(ranks.values()) + 1
+    short = unused < SHORT_IDS
+    sequences = cut_sequences(encoded, stride, np.array([unused], "<u4").tobytes(), short=short)
+    return write_order(sequences, count, seed, per_shard, short=short)

@@ -90,18 +90,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
     Like :func:`materialize` this cuts the lineage, but the result's size
     estimate is the size of the written files.  Iterative jobs use it for
     state that is joined again in every pass: a checkpoint keeps the size
     estimate of the plan it came from, and joins multiply estimates, so in a
-    loop they would grow without bound and slow down planning.
+    loop they would grow without bound and slow down planning.  ``compression`` is the
+    session's unless given.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 

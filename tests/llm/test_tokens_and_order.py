@@ -98,6 +98,20 @@ def test_shards_hold_all_sequences_and_can_be_read_from_any_slot(spark):
     }
 
 
+def test_short_ids_are_moved_in_half_the_bytes_and_give_the_same_shards(spark):
+    rng = random.Random(2)
+    rows = [(i, np.array(rng.choices([0, 1, 40_000, 65_534], k=i), "<u4").tobytes()) for i in range(40)]
+    encoded = spark.createDataFrame([*rows, rows[7], (None, rows[9][1]), (50, None)], "doc_id long, ids binary")
+    padding = np.array([65_535], "<u4").tobytes()
+    found = []
+    for short, size in ((False, 32), (True, 16)):
+        sequences = training_order.cut_sequences(encoded, 32, padding, short=short).cache()
+        assert {len(r.data) for r in sequences.collect()} == {size}
+        shards = training_order.write_order(sequences, sequences.count(), seed=3, per_shard=9, short=short)
+        found.append(sorted((r.shard, r.first_slot, r["keys"], bytes(r.data)) for r in shards.collect()))
+    assert found[0] == found[1]
+
+
 def test_training_order_holds_the_token_ids_of_every_document(spark, tmp_path):
     rows = texts(40)
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
