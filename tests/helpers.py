@@ -81,3 +81,17 @@ def check_against_sql(spark_df, folder: str, sql: str, tol: float = 1e-9) -> Non
     expected = duck(folder).execute(sql).df()
     actual = spark_df.toPandas()
     assert_same_rows(actual, expected, tol)
+
+
+def joined_columns(df):
+    """Names of the columns that rows carry into each join of ``df``'s optimized plan."""
+
+    def below(plan):
+        yield plan
+        children = plan.children()
+        for i in range(children.size()):
+            yield from below(children.apply(i))
+
+    joins = [p for p in below(df._jdf.queryExecution().optimizedPlan()) if p.nodeName() == "Join"]
+    sides = [join.children().apply(i).output() for join in joins for i in (0, 1)]
+    return {side.apply(i).name() for side in sides for i in range(side.size())}
