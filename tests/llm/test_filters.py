@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from lodestar.llm import decontamination, personal_data, quality, secrets, urls
+from tests.helpers import joined_columns
 
 
 def test_measures_by_definition():
@@ -170,6 +171,21 @@ def test_names_may_begin_sentences_and_have_any_number_of_words(spark):
     assert found == {1: 1.0, 2: 1.0, 3: 1.0}
 
 
+def test_many_items_are_found_without_moving_whole_texts(spark, monkeypatch):
+    # Made-up questions.
+    item = "Tom has 12 red apples and gives 5 of them to Mary. How many apples has Tom now?"
+    other = item.replace("12", "31").replace("Tom", "New York")
+    texts = [item, f"Read this. {item} Then go on.", other, "No item", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    few = sorted(decontamination.find_items(docs, items).collect())
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    many = decontamination.find_items(docs, items)
+    assert sorted(many.collect()) == few
+    assert {r.doc_id for r in few} == {0, 1, 2}
+    assert not {"words", "tied"} & joined_columns(many)
+
+
 def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     rng = random.Random(9)
 
