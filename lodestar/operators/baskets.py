products_bought_together: shuffle lists of partners, not pairs

Symptom: The query wrote 485 MB of shuffle for 0.04 GB of invoice lines.
Evidence: 312 MB of it were 24.8 million product pairs, each sent as a row of its own to be counted; another 75 MB were the two sides of the baskets' self-join.
Fix: Each basket is gathered once, each of its products is sent with the list of its partners, and pairs are made where they are counted. The more frequent product is always the partner, so a product in most baskets does not fill one task. At most 10,000 frequent products are broadcast, whatever the size of the data.
Effect: at 1 GB of input CPU 930 -> 954 s, shuffle 5.47 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5357 -> 4257 s, shuffle 33.92 -> 22.33 GB, spill 5.48 -> 3.57 GB, read 6.32 -> 5.88 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 1107 -> 1275 MB; with hot keys, at 1 GB of input CPU 980 -> 1133 s, shuffle 4.37 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.87 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,10 +1,13 @@
 """Products bought together: which products share baskets, and how much more than by chance.
 
-A basket with n products holds n (n - 1) / 2 pairs.  Pairs are made by joining each basket
-with itself, the smaller product first.  Their number is known from the baskets' sizes, so
-pairs are made and counted in as many tasks as keep each one's memory small.  A very
-large basket is cut into parts that meet in different tasks, so a wholesale order with
-thousands of products does not hold up one of them.
+A basket with n products holds n (n - 1) / 2 pairs.  They are not moved one by one: each
+product of a basket is sent once, with the list of its partners there, and pairs are made
+where they are counted.  Their number is known from the baskets' sizes, so they are counted
+in as many tasks as keep each one's memory small.
+
+Two kinds of rows could hold up a task.  A wholesale order with thousands of products is cut
+into parts that are listed in different tasks.  A product that is in most baskets is listed
+as a partner of the rarer ones, so its pairs are counted where theirs are.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from lodestar.session import store
 
 #: Products of one basket that stay together.
 PART_PRODUCTS = 500
-#: Pairs that one task makes or counts, on average.
-TASK_PAIRS = 2_000_000
+#: Pairs that one task counts, on average; some products have more than others.
+TASK_PAIRS = 1_500_000
+#: A product is frequent with more than one in this many of all rows, so no more than this many are.
+FREQUENT_PRODUCTS = 10_000
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -28,24 +33,37 @@ def baskets(lines: DataFrame) -> DataFrame:
 
 
 def basket_pairs(held: DataFrame, part_products: int = PART_PRODUCTS) -> DataFrame:
-    """``product_id, partner_id`` with ``product_id < partner_id``, once for every shared basket."""
-    sizes = held.groupBy("invoice_no").agg(F.count("*").alias("_n"))
+    """``product_id, partner_id``: two products of one basket, once for every basket that they share.
+
+    The partner is the more frequent of the two; products that are not frequent go by their ids.
+    """
+    held = held.where("invoice_no is not null and product_id is not null")
+    sizes = store(held.groupBy("invoice_no").agg(F.count("*").alias("_n")), "basket-sizes")
     parts = F.ceil(F.col("_n") / part_products).cast("int").alias("_parts")
     crowded = store(sizes.select("invoice_no", parts).where("_parts > 1"), "large-baskets")
-    pairs = sizes.agg(F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()[0] or 0
-    tasks = int(pairs // TASK_PAIRS) + 1
-    sized = held.join(crowded, "invoice_no", "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
-    own_part = F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_part")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
-    left = sized.select("invoice_no", own_part, "product_id")
-    right = sized.select("invoice_no", every_part, F.col("product_id").alias("partner_id"))
-    meet = ["invoice_no", "_part"]
+    rows, pairs = sizes.agg(F.sum("_n"), F.sum(F.col("_n") * (F.col("_n") - 1) / 2)).first()
+    tasks = int((pairs or 0) // TASK_PAIRS) + 1
+    counts = held.groupBy("product_id").agg(F.count("*").alias("_frequency"))
+    frequent = counts.where(F.col("_frequency") > (rows or 0) / FREQUENT_PRODUCTS)
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part")
+    by_frequency = F.sort_array(F.collect_list(F.struct(F.coalesce("_frequency", F.lit(0)), "product_id")))
+    listed = (
+        held.join(F.broadcast(frequent), "product_id", "left")
+        .join(crowded, "invoice_no", "left")
+        .select("invoice_no", every_part, "_frequency", "product_id")
+        .repartition(tasks, "invoice_no", "_part")
+        .groupBy("invoice_no", "_part")
+        .agg(by_frequency["product_id"].alias("_products"))
+    )
+    size = F.size("_products")
+    own = F.col("_i") % F.ceil(size / part_products) == F.col("_part")
+    partners = F.slice("_products", F.col("_i") + 2, size)
     return (
-        left.repartition(tasks, *meet)
-        .join(right.repartition(tasks, *meet), meet)
-        .where(F.col("product_id") < F.col("partner_id"))
-        .select("product_id", "partner_id")
-        .repartition(tasks, "product_id", "partner_id")
+        listed.select("_part", "_products", F.posexplode("_products").alias("_i", "product_id"))
+        .where(own & (F.col("_i") < size - 1))
+        .select("product_id", partners.alias("_partners"))
+        .repartition(tasks, "product_id")
+        .select("product_id", F.explode("_partners").alias("partner_id"))
     )
 
 
