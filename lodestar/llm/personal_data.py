op10_personal_data: find revealing terms without shuffling texts

Symptom: Where a corpus holds revealing terms, the query shuffled more than three times the size of its input.
Evidence: In 0.10 GB of documents with 40 made-up nicknames, 224 of 384 MB shuffled were whole texts: once to make them distinct, once to join each with its terms. Another 85 MB were contexts that each carried the three long numbers of their group of entities.
Fix: Up to 10,000 terms are now looked up in each text where it stands; more are joined as before, without making texts distinct first. Groups are numbered, and contexts carry the number.
Effect: at 0.6 GB of input CPU 1021 -> 794 s, shuffle 2.11 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.60 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 7483 -> 5136 s, shuffle 21.20 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 32.13 -> 26.12 GB, longest task 59 -> 63 s, peak JVM execution memory of a task 724 -> 604 MB; with hot keys, at 0.6 GB of input CPU 506 -> 403 s, shuffle 0.63 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.77 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -29,6 +29,8 @@ CERTAINTY = 0.5
 #: and tell this many bits about the entity.
 BITS = 5.0
 TERM_PATTERN = r"\p{L}[\p{L}\p{N}'-]*"
+#: Revealing terms that are looked for text by text at most; more are joined to the words of all texts.
+LISTED_TERMS = 10_000
 #: Terms that are broadcast at most; more are shuffled.
 BROADCAST_TERMS = 100_000
 TERM = "term"
@@ -225,7 +227,11 @@ def revealing_terms(
     entities = store(named.groupBy("entity").agg(group.alias("group")), "entities")
     if entities.isEmpty():
         return entities.select(F.col("entity").alias("term"))
-    groups = store(named.join(entities, "entity").select("name", "group").distinct(), "groups")
+    # Contexts are many, so they carry a short number in place of their group.
+    numbers = entities.select("group").distinct().withColumn("number", F.monotonically_increasing_id())
+    numbers = store(numbers, "group-numbers")
+    numbered = store(entities.join(numbers, "group").select("entity", "number"), "numbered-entities")
+    groups = store(named.join(numbered, "entity").select("name", "number").distinct(), "groups")
     held = store(
         _terms(rows.join(groups.select("name").distinct(), "name", "left_semi"))
         .where("term is not null")
@@ -234,9 +240,11 @@ def revealing_terms(
     )
     together = (
         held.join(groups, "name")
-        .groupBy("group", "term")
+        .groupBy("number", "term")
         .agg(F.count_distinct("context").alias("shared"))
         .where(F.col("shared") >= support)
+        .join(numbers, "number")
+        .select("group", "term", "shared")
     )
     share = F.col("shared") / F.col("contexts")
     gain = F.log2(share * found.count() / F.col("group.documents"))
@@ -262,6 +270,23 @@ def _small(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
 
+def _with_words(judged: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """Add ``_words``, the ``terms`` in ``text`` joined by ``|``, longer before shorter; null for none."""
+    few = [row.term for row in terms.select("term").limit(LISTED_TERMS + 1).collect()]
+    if len(few) <= LISTED_TERMS:
+        words = F.regexp_extract_all(text, F.lit(TERM_PATTERN), F.lit(0))
+        held = F.array_distinct(F.filter(words, lambda word: word.isin(few)))
+        return judged.withColumn("_words", F.when(F.size(held) > 0, _alternatives(held)))
+    texts = judged.select(F.col(text).alias("text"), F.xxhash64(text).alias("_name"))
+    listed = _terms(texts).join(_small(terms), "term").groupBy("_name")
+    listed = listed.agg(_alternatives(F.collect_set("term")).alias("_words"))
+    return judged.withColumn("_name", F.xxhash64(text)).join(listed, "_name", "left")
+
+
+def _alternatives(terms: Column) -> Column:
+    return F.concat_ws("|", F.sort_array(terms, asc=False))
+
+
 def find_personal_data(
     docs: DataFrame, terms: DataFrame, text: str = "text", spans: str = "personal_data"
 ) -> DataFrame:
@@ -277,14 +302,7 @@ def find_personal_data(
     found = F.col("_entities")
     if not terms.isEmpty():
         # One pattern per text, of the revealing terms that stand in it.
-        texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("_name")).distinct()
-        listed = (
-            _terms(texts)
-            .join(_small(terms), "term")
-            .groupBy("_name")
-            .agg(F.concat_ws("|", F.sort_array(F.collect_set("term"), asc=False)).alias("_words"))
-        )
-        judged = judged.withColumn("_name", F.xxhash64(text)).join(listed, "_name", "left")
+        judged = _with_words(judged, text, terms)
         regex = F.concat(F.lit(r"(?<![\p{L}\p{N}'-])(?:"), "_words", F.lit(r")(?![\p{L}\p{N}'-])"))
         judged = _add_matches(judged, text, TERM, regex, F.col("_words").isNotNull())
         found = _in_order(F.concat(found, TERM))

@@ -123,6 +123,36 @@ def test_a_short_nickname_in_one_long_chat_is_found(spark):
     assert [r.term for r in personal_data.revealing_terms(docs).collect()] == ["Bob"]
 
 
+def test_terms_are_found_without_moving_texts(spark, monkeypatch):
+    # Invented chats.
+    texts = ["ask Bob or Bob-Li at b@mail.example", "ask Bob or Bob-Li at b@mail.example", "xBob 9Bob Bobby", "", None]
+    docs = spark.createDataFrame([(i % 4, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    terms = spark.createDataFrame([("Bob",), ("Bob-Li",), ("Bob",), (None,)], "term string")
+    found = personal_data.find_personal_data(docs, terms)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    spans = [[(s.kind, s.start, s.end) for s in r.personal_data] for r in found.collect()]
+    assert spans == [[("term", 4, 7), ("term", 11, 17), ("email", 21, 35)]] * 2 + [[]] * 3
+    # More terms than are looked for text by text are joined, with the same result.
+    monkeypatch.setattr(personal_data, "LISTED_TERMS", 1)
+    joined = personal_data.find_personal_data(docs, terms)
+    assert sorted(map(str, joined.collect())) == sorted(map(str, found.collect()))
+
+
+def test_people_of_different_texts_keep_their_own_terms(spark):
+    # Invented chats; the last two addresses always stand together.
+    rng = random.Random(11)
+    words = [f"plain{chr(97 + i)}" for i in range(20)]
+
+    def chat():
+        return " ".join(rng.choices(words, k=12))
+
+    people = [("Zorblax", "a@mail.example"), ("Quimby", "10.0.0.1 10.0.0.2")]
+    rows = [(i, f"{chat()} {name} {chat()} {address}") for name, address in people for i in range(12)]
+    rows += [(i, chat()) for i in range(100, 900)] + [(900, None), (901, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.term for r in personal_data.revealing_terms(docs).collect()) == ["Quimby", "Zorblax"]
+
+
 def test_reworded_items_are_found_if_slots_agree(spark):
     item = "then farmer Smith sold 12 apples and kept 30 pears so that farmer Smith had 12 crates left over"
     reworded = item.replace("Smith", "Jones").replace("12", "77").replace("30", "5")
